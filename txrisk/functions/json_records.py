@@ -12,8 +12,9 @@ import sys
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import ArrayType, MapType, StringType
 
-RECORDS_TYPE = "array<map<string,string>>"
+RECORDS_TYPE = ArrayType(MapType(StringType(), StringType()))
 
 
 class _Number(str):

@@ -1,0 +1,71 @@
+"""An exactly-once folder sink for ``foreachBatch``.
+
+Each micro-batch writes its tables to fresh folders, then records them in a
+commit marker named by the batch id. A batch whose marker exists is skipped,
+so a batch replayed after a restart writes nothing twice; readers read only
+the folders that markers name, so files of a batch that died midway are
+never read. Nothing is ever deleted or overwritten.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from txrisk.session import _jfs, list_children, path_exists
+
+
+class CommitSink:
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def _marker(self, batch_id: int) -> str:
+        return f"{self.path}/_commits/{batch_id:012d}.json"
+
+    def committed(self, batch_id: int) -> bool:
+        return path_exists(self.spark, self._marker(batch_id))
+
+    def write(self, batch_id: int, tables: dict[str, DataFrame]) -> None:
+        if self.committed(batch_id):
+            return
+        stamp = uuid.uuid4().hex[:12]
+        written = {}
+        for name, df in tables.items():
+            target = f"{self.path}/{name}/batch-{batch_id:012d}-{stamp}"
+            df.write.mode("errorifexists").parquet(target)
+            written[name] = target
+        fs, p = _jfs(self.spark, self._marker(batch_id))
+        out = fs.create(p, False)
+        try:
+            out.write(bytearray(json.dumps(written).encode()))
+        finally:
+            out.close()
+
+    def folders(self, name: str) -> list[str]:
+        found = []
+        for child in list_children(self.spark, f"{self.path}/_commits"):
+            if not child.endswith(".json"):
+                continue
+            fs, p = _jfs(self.spark, f"{self.path}/_commits/{child}")
+            stream = fs.open(p)
+            try:
+                reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
+                    self.spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
+                )
+                text = reader.readLine()
+            finally:
+                stream.close()
+            target = json.loads(text).get(name)
+            if target:
+                found.append(target)
+        return found
+
+    def read(self, name: str, schema: str) -> DataFrame:
+        """Every committed batch of one table; an empty frame before the first batch."""
+        folders = self.folders(name)
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*folders)
