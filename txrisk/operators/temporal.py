@@ -87,13 +87,24 @@ def block_context(rows: DataFrame, spec: FeatureSpec) -> DataFrame:
     return blocks.select(*cols)
 
 
-def trailing_features(df: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
+def account_history(df: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
+    """Per account: rows and the last step of ``df``, to stand in for history before a cut."""
+    return df.groupBy(spec.account).agg(
+        F.count(F.lit(1)).alias("_h_rows"), F.max(spec.step).alias("_h_step")
+    )
+
+
+def trailing_features(df: DataFrame, spec: FeatureSpec = DEFAULT_SPEC, history: DataFrame | None = None) -> DataFrame:
     """All input rows and columns plus the trailing-window, recency and history features.
 
     Adds ``amount_log``, ``tx_count_{s}h``, ``tx_count_{l}h``, ``tx_avg_amt_{s}h``,
     ``tx_sum_amt_{l}h``, ``tx_max_amt_{s}h``, ``hours_since_last_tx``,
     ``tx_count_so_far`` and ``is_returning_user`` (s and l being the short
     and long widths). The amount column should already have NaN as NULL.
+
+    ``history``, from ``account_history`` over the rows before the earliest
+    step of ``df``, supplies prior counts and recency for accounts whose
+    earlier rows are not in ``df``; frames must still lie within ``df``.
     """
     acct, step, amt = spec.account, spec.step, spec.amount
     order = list(spec.order)
@@ -105,6 +116,14 @@ def trailing_features(df: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> DataFr
     )
 
     ctx = block_context(rows, spec)
+    if history is not None:
+        # One row per account, joined to the narrow block context (already clustered by account).
+        h = history.withColumnRenamed(acct, "_h_acct")
+        ctx = ctx.join(h, ctx[acct].eqNullSafe(h["_h_acct"]), "left").select(
+            *[c for c in ctx.columns if c not in ("_p_rows", "_p_step")],
+            (F.col("_p_rows") + F.coalesce(F.col("_h_rows"), F.lit(0))).alias("_p_rows"),
+            F.coalesce(F.col("_p_step"), F.col("_h_step")).alias("_p_step"),
+        )
 
     running = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = Window.partitionBy(*keys).orderBy(*order)

@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk.functions.scalars import amount_log, to_hours, to_interval
-from txrisk.operators.temporal import trailing_features
+from txrisk.operators.temporal import account_history, trailing_features
+from txrisk.session import fingerprint, work_dir
+from txrisk.sources.feature_table import FeatureTable
 from txrisk.sources.ledger import deduped_transfers, transactions
+from txrisk.sources.tables import table_path
 from txrisk.spec import DEFAULT_SPEC
 
 
@@ -72,6 +75,52 @@ def step_to_interval(spark: SparkSession, root: str) -> DataFrame:
     return df.withColumn("hours", to_hours(F.col("tx_time")))
 
 
+INCREMENTAL_COLUMNS = (
+    "tx_id",
+    "nameOrig",
+    "step",
+    "amount_log",
+    "tx_count_2h",
+    "tx_count_6h",
+    "tx_avg_amt_2h",
+    "tx_sum_amt_6h",
+    "tx_max_amt_2h",
+    "hours_since_last_tx",
+    "tx_count_so_far",
+    "is_returning_user",
+)
+
+
+def features_for_steps(tx: DataFrame, first_step: int, last_step: int, spec=DEFAULT_SPEC) -> DataFrame:
+    """Features of the rows in [first_step, last_step], equal to those of a full recomputation.
+
+    Windows run only over the steps the frames reach; everything older is
+    reduced to one row per account (its row count and last step), which
+    carries the prior counts and recency. Both filters reach the scan.
+    """
+    reach = max(spec.short_hours, spec.long_hours) - 1
+    start = first_step - reach
+    recent = tx.filter(F.col(spec.step).between(start, last_step))
+    history = account_history(tx.filter(F.col(spec.step) < start), spec)
+    feats = trailing_features(recent, spec, history)
+    return feats.filter(F.col(spec.step).between(first_step, last_step))
+
+
+def feature_table(spark: SparkSession, root: str) -> FeatureTable:
+    key = fingerprint(spark, [table_path(root, "transfers")])
+    return FeatureTable(spark, f"{work_dir(spark)}/feature-tables/temporal-{key}")
+
+
+def temporal_features_incremental(
+    spark: SparkSession, root: str, first_step: int = 720, last_step: int = 743
+) -> DataFrame:
+    """Compute features for newly arrived hours only and upsert them into the feature table by tx_id."""
+    rows = features_for_steps(transactions(spark, root), first_step, last_step).select(*INCREMENTAL_COLUMNS)
+    table = feature_table(spark, root)
+    table.upsert_range(rows, first_step, last_step)
+    return table.read().filter(F.col("step").between(first_step, last_step)).select(*INCREMENTAL_COLUMNS)
+
+
 def dedupe_transfers(spark: SparkSession, root: str) -> DataFrame:
     """One row per transaction, the first landed copy, with its delivery count (written once)."""
     return deduped_transfers(spark, root)
