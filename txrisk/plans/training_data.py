@@ -32,11 +32,14 @@ def train_val_test_split(spark: SparkSession, root: str) -> DataFrame:
 
 def training_table(spark: SparkSession, root: str) -> DataFrame:
     """Features in contract order, the label and the split, written once per ledger version."""
-    tx = transactions(spark, root)
-    split = three_way_column(tx, LABEL, seed=SEED)
-    feats = trailing_features(tx, DEFAULT_SPEC)
-    table = feats.select("tx_id", *FEATURES, LABEL, split.alias("split"))
-    return materialize(spark, table, "training_table", [table_path(root, "transfers")])
+
+    def build() -> DataFrame:
+        tx = transactions(spark, root)
+        split = three_way_column(tx, LABEL, seed=SEED)
+        feats = trailing_features(tx, DEFAULT_SPEC)
+        return feats.select("tx_id", *FEATURES, LABEL, split.alias("split"))
+
+    return materialize(spark, build, "training_table", [table_path(root, "transfers")])
 
 
 def prepare_training_data(spark: SparkSession, root: str) -> DataFrame:

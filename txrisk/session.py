@@ -63,9 +63,12 @@ def fingerprint(spark: SparkSession, paths: list[str]) -> str:
     return h.hexdigest()[:16]
 
 
-def materialize(spark: SparkSession, df: DataFrame, name: str, inputs: list[str]) -> DataFrame:
+def materialize(spark: SparkSession, df, name: str, inputs: list[str]) -> DataFrame:
     """Write ``df`` once per input version under the work folder and read it back.
 
+    ``df`` may be a DataFrame or a function building one, which then runs
+    only when no finished copy exists.
+
     The written table cuts lineage, so later stages recover from lost
     executors by rereading it, and several jobs over the same input share it.
     A finished copy is reused; an unfinished one from an earlier run is left
@@ -77,7 +80,8 @@ def materialize(spark: SparkSession, df: DataFrame, name: str, inputs: list[str]
         if child.startswith(prefix) and path_exists(spark, f"{base}/{child}/_SUCCESS"):
             return spark.read.parquet(f"{base}/{child}")
     target = f"{base}/{prefix}{uuid.uuid4().hex[:12]}"
-    df.write.mode("errorifexists").parquet(target)
+    frame = df() if callable(df) else df
+    frame.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
 
 

@@ -29,32 +29,41 @@ _SENTINEL = "\u0000\u0001end-of-line"
 _BOM = "﻿"
 
 
-def split_fields(line: Column, width: int = MAX_FIELDS) -> Column:
-    """The line's fields as an array, NULL when it does not tokenize cleanly."""
+def tokenize(df: DataFrame, line: str, out: str, width: int = MAX_FIELDS) -> DataFrame:
+    """Adds ``out``: the fields of column ``line`` as an array, NULL when it does not tokenize cleanly.
+
+    The parse, the wide array and the cut are separate projections, so the
+    parser appears once in the plan however often the fields are used.
+    """
     schema = ", ".join(f"c{i} string" for i in range(width + 1))
     opts = {"quote": '"', "escape": '"', "nullValue": "\u0002", "emptyValue": "", "mode": "PERMISSIVE"}
-    row = F.from_csv(F.concat(line, F.lit("," + _SENTINEL)), schema, opts)
-    arr = F.array(*[row.getField(f"c{i}") for i in range(width + 1)])
-    n = F.array_position(arr, F.lit(_SENTINEL)) - 1
-    return F.when(n >= 0, F.slice(arr, F.lit(1), n.cast("int")))
+    keep = [c for c in df.columns if c != out]
+    parsed = df.select(*keep, F.from_csv(F.concat(F.col(line), F.lit("," + _SENTINEL)), schema, opts).alias("_row"))
+    wide = parsed.select(*keep, F.array(*[F.col("_row").getField(f"c{i}") for i in range(width + 1)]).alias("_wide"))
+    n = F.array_position(F.col("_wide"), F.lit(_SENTINEL)) - 1
+    return wide.select(*keep, F.when(n >= 0, F.slice(F.col("_wide"), F.lit(1), n.cast("int"))).alias(out))
 
 
 def _is_null_token(v: Column) -> Column:
     return v.isNull() | v.isin(*NULL_TOKENS)
 
 
-def physical_lines(spark: SparkSession, root: str) -> DataFrame:
-    """One row per (file_name, line_no), trailing CR removed."""
-    raw = read_table(spark, root, "ledger_csv")
+def distinct_lines(raw: DataFrame) -> DataFrame:
+    """One row per (file_name, line_no), trailing CR removed; repeated rows are copies."""
     lines = raw.groupBy("file_name", "line_no").agg(F.first("line").alias("line"))
     return lines.withColumn("line", F.regexp_replace("line", "\r$", ""))
 
 
+def physical_lines(spark: SparkSession, root: str) -> DataFrame:
+    return distinct_lines(read_table(spark, root, "ledger_csv"))
+
+
 def headers(lines: DataFrame) -> DataFrame:
     """Per file: header names, a leading byte-order mark removed."""
-    head = lines.filter(F.col("line_no") == 1).select(
-        "file_name", split_fields(F.regexp_replace("line", "^" + _BOM, "")).alias("names")
+    first = lines.filter(F.col("line_no") == 1).select(
+        "file_name", F.regexp_replace("line", "^" + _BOM, "").alias("header")
     )
+    head = tokenize(first, "header", "names").select("file_name", "names")
     missing = F.filter(
         F.array(*[F.lit(c) for c in REQUIRED]), lambda c: ~F.coalesce(F.array_contains(F.col("names"), c), F.lit(False))
     )
@@ -68,11 +77,9 @@ def _field(fields: Column, names: Column, name: str) -> Column:
 
 def parse_lines(lines: DataFrame, heads: DataFrame, broadcast_heads: bool = True) -> DataFrame:
     """Every data line with its typed values and a reject reason (NULL when it parses)."""
-    data = lines.filter((F.col("line_no") > 1) & (F.col("line") != ""))
+    data = tokenize(lines.filter((F.col("line_no") > 1) & (F.col("line") != "")), "line", "_fields")
     h = F.broadcast(heads) if broadcast_heads else heads
     j = data.join(h, "file_name", "left")
-    fields = split_fields(F.col("line"))
-    j = j.withColumn("_fields", fields)
     names = F.col("names")
     raw = {c: _field(F.col("_fields"), names, c) for c in REQUIRED}
 
@@ -108,11 +115,13 @@ def parse_lines(lines: DataFrame, heads: DataFrame, broadcast_heads: bool = True
 
 def scanned_lines(spark: SparkSession, root: str) -> DataFrame:
     """All data lines of all exported files, parsed, written once per input version."""
-    lines = physical_lines(spark, root)
-    heads = headers(lines)
-    n_files = heads.count()
-    parsed = parse_lines(lines, heads, broadcast_heads=n_files <= BROADCAST_FILES)
-    return materialize(spark, parsed, "ledger_csv_parsed", [table_path(root, "ledger_csv")])
+
+    def build() -> DataFrame:
+        lines = physical_lines(spark, root)
+        heads = headers(lines)
+        return parse_lines(lines, heads, broadcast_heads=heads.count() <= BROADCAST_FILES)
+
+    return materialize(spark, build, "ledger_csv_parsed", [table_path(root, "ledger_csv")])
 
 
 def transactions_from_csv(parsed: DataFrame) -> DataFrame:
