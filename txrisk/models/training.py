@@ -4,8 +4,9 @@ Boosted trees: conform, index the category (its nominal metadata makes the
 trees split on it natively), assemble, ``GBTClassifier`` with positive rows
 weighted by negatives per positive. All rounds are fitted; the validation
 log loss of every prefix comes from ``evaluateEachIteration`` in one pass, a
-patience rule picks the round, and the model is refitted with that many
-rounds on the same cached input, which reproduces the leading trees.
+patience rule picks the round, and the kept model is the fitted ensemble cut
+to its first trees (a fit with fewer rounds on the same input grows exactly
+those trees, so cutting saves refitting).
 
 Forest: conform, index, one-hot with no category dropped (an unknown value is
 all zeros), assemble, ``RandomForestClassifier`` with class-balanced weights.
@@ -18,9 +19,9 @@ from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, RandomForestClassifier
 from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk.models.conform import MISSING_FILL, ConformStage
@@ -96,6 +97,30 @@ def best_round(losses: list[float], patience: int) -> tuple[int, int]:
     return best, len(losses)
 
 
+def first_trees(model: GBTClassificationModel, k: int) -> GBTClassificationModel:
+    """The boosted ensemble limited to its first ``k`` trees and their weights.
+
+    MLlib's Scala API constructs a model from trees and weights; PySpark has
+    no wrapper for that constructor, so it is called through the JVM gateway.
+    """
+    if k >= model.getNumTrees:
+        return model
+    jm = model._java_obj
+    sc = SparkSession.getActiveSession().sparkContext
+    jvm, gateway = sc._jvm, sc._gateway
+    trees = gateway.new_array(jvm.org.apache.spark.ml.regression.DecisionTreeRegressionModel, k)
+    weights = gateway.new_array(jvm.double, k)
+    all_trees, all_weights = jm.trees(), list(jm.treeWeights())
+    for i in range(k):
+        trees[i] = all_trees[i]
+        weights[i] = float(all_weights[i])
+    cut = jvm.org.apache.spark.ml.classification.GBTClassificationModel(jm.uid(), trees, weights)
+    out = GBTClassificationModel(cut)
+    out._resetUid(jm.uid())
+    model._copyValues(out)
+    return out
+
+
 def _prepared(stages, df: DataFrame, label: str, weight) -> DataFrame:
     out = PipelineModel(stages).transform(df).select("features", F.col(label).cast("double").alias("label"))
     return out.withColumn("weight", weight).persist(StorageLevel.MEMORY_AND_DISK)
@@ -114,13 +139,13 @@ def fit_boosted(
             featuresCol="features", labelCol="label", weightCol="weight",
             maxDepth=params.max_depth, maxIter=params.max_rounds, stepSize=params.learning_rate,
             subsamplingRate=params.row_sample, featureSubsetStrategy=str(params.feature_sample),
-            maxBins=params.bins, seed=params.seed, cacheNodeIds=True, checkpointInterval=10,
+            maxBins=params.bins, seed=params.seed, checkpointInterval=10,
         )
         full = gbt.fit(tr)
         # The boosting loss is twice the mean log loss; validation rows weigh 1.
         losses = [x / 2.0 for x in full.evaluateEachIteration(va)]
         best, stop = best_round(losses, params.patience)
-        kept = full if best == len(losses) else gbt.copy({gbt.maxIter: best}).fit(tr)
+        kept = first_trees(full, best)
     finally:
         tr.unpersist()
         va.unpersist()
