@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from txrisk.operators import contract as C
 from txrisk.operators.ordering import global_position
 from txrisk.operators.temporal import trailing_features
+from txrisk.plans.features import TEMPORAL_FEATURES_SQL
 from txrisk.sources.contract import load_contract
 from txrisk.sources.ledger import transactions
 from txrisk.sources.tables import read_table
@@ -105,3 +106,65 @@ def account_time_order(spark: SparkSession, root: str) -> DataFrame:
     """The ledger in account, step and transaction order with each row's global position."""
     tx = transactions(spark, root).select("tx_id", "nameOrig", "step")
     return global_position(tx, ["nameOrig", "step", "tx_id"])
+
+
+# Reference SQL: contract features in order, then the label.
+SELECT_FEATURES_SQL = f"""
+SELECT tx_id, type, amount, amount_log, tx_count_2h, tx_count_6h, tx_avg_amt_2h, tx_sum_amt_6h,
+       tx_max_amt_2h, hours_since_last_tx, tx_count_so_far, is_returning_user, isFraud
+FROM ({TEMPORAL_FEATURES_SQL})
+"""
+
+# Reference SQL: one flag per allowed type (the contract lists CASH_IN, CASH_OUT, DEBIT, PAYMENT, TRANSFER).
+ONE_HOT_ENCODE_SQL = f"""
+SELECT tx_id,
+       CAST(coalesce(type = 'CASH_IN', false) AS INT) AS type_CASH_IN,
+       CAST(coalesce(type = 'CASH_OUT', false) AS INT) AS type_CASH_OUT,
+       CAST(coalesce(type = 'DEBIT', false) AS INT) AS type_DEBIT,
+       CAST(coalesce(type = 'PAYMENT', false) AS INT) AS type_PAYMENT,
+       CAST(coalesce(type = 'TRANSFER', false) AS INT) AS type_TRANSFER,
+       amount, amount_log, tx_count_2h, tx_count_6h, tx_avg_amt_2h, tx_sum_amt_6h, tx_max_amt_2h,
+       hours_since_last_tx, tx_count_so_far, is_returning_user
+FROM ({TEMPORAL_FEATURES_SQL})
+"""
+
+# Reference SQL: numeric features in their training types.
+NARROW_TYPES_SQL = f"""
+SELECT tx_id, CAST(amount AS FLOAT) AS amount, CAST(amount_log AS FLOAT) AS amount_log,
+       CAST(tx_count_2h AS SMALLINT) AS tx_count_2h, CAST(tx_count_6h AS SMALLINT) AS tx_count_6h,
+       CAST(tx_avg_amt_2h AS FLOAT) AS tx_avg_amt_2h, CAST(tx_sum_amt_6h AS FLOAT) AS tx_sum_amt_6h,
+       CAST(tx_max_amt_2h AS FLOAT) AS tx_max_amt_2h, CAST(hours_since_last_tx AS FLOAT) AS hours_since_last_tx,
+       CAST(tx_count_so_far AS INT) AS tx_count_so_far, CAST(is_returning_user AS TINYINT) AS is_returning_user
+FROM ({TEMPORAL_FEATURES_SQL})
+"""
+
+# Reference SQL: distinct non-null types ranked in code-point order.
+CATEGORY_VOCABULARY_SQL = """
+SELECT type, CAST(row_number() OVER (ORDER BY type) - 1 AS INT) AS code
+FROM (SELECT DISTINCT type FROM transfers WHERE type IS NOT NULL)
+"""
+
+_FIRST = "(SELECT * FROM transfers QUALIFY row_number() OVER (PARTITION BY tx_id ORDER BY loaded_at) = 1)"
+
+# Reference SQL: each type's rank among the ledger's categories.
+INFERRED_CATEGORIES_SQL = f"""
+SELECT t.tx_id, t.type, v.code AS type_code
+FROM {_FIRST} t LEFT JOIN ({CATEGORY_VOCABULARY_SQL}) v ON t.type = v.type
+"""
+
+# Reference SQL: types against the contract's allowed values.
+STRICT_CATEGORIES_SQL = f"""
+WITH allowed AS (SELECT allowed_values AS a FROM feature_contract WHERE feature = 'type')
+SELECT t.tx_id, t.type,
+       CASE WHEN list_position(allowed.a, t.type) > 0 THEN CAST(list_position(allowed.a, t.type) - 1 AS INT) END AS type_code,
+       CASE WHEN t.type IS NULL THEN 'null_category'
+            WHEN coalesce(list_position(allowed.a, t.type), 0) = 0 THEN 'unknown_category' END AS error
+FROM {_FIRST} t, allowed
+"""
+
+# Reference SQL: the global account, step and transaction order.
+ACCOUNT_TIME_ORDER_SQL = f"""
+SELECT tx_id, nameOrig, step, CAST(row_number() OVER (ORDER BY nameOrig, step, tx_id) - 1 AS BIGINT) AS position
+FROM {_FIRST}
+"""
+

@@ -78,3 +78,17 @@ LOG_LOSS_SQL = f"""
 p AS (SELECT isFraud AS y, (least(greatest(floor(coalesce(amount, 0)), 0), 298) + 1) / 300.0 AS p FROM tx)
 SELECT CAST(count(*) AS BIGINT) AS rows, -avg(y * ln(p) + (1 - y) * ln(1 - p)) AS log_loss FROM p
 """
+
+# Reference SQL for accuracy and the macro and weighted averages of the class report.
+REPORT_SUMMARY_SQL = f"""
+WITH r AS ({CLASS_REPORT_SQL}),
+acc AS (
+  SELECT CAST(count(*) FILTER (WHERE CAST(isFraud AS INT) = CAST(isFlaggedFraud AS INT)) AS DOUBLE) / count(*) AS a,
+         CAST(count(*) AS BIGINT) AS n
+  FROM ({_TX.removeprefix("WITH tx AS (").removesuffix(")")})
+)
+SELECT 'accuracy' AS row, CAST(NULL AS DOUBLE) AS precision, CAST(NULL AS DOUBLE) AS recall, a AS f1, n AS support FROM acc
+UNION ALL SELECT 'macro avg', avg(precision), avg(recall), avg(f1), (SELECT n FROM acc) FROM r
+UNION ALL SELECT 'weighted avg', sum(precision * support) / sum(support), sum(recall * support) / sum(support),
+                 sum(f1 * support) / sum(support), (SELECT n FROM acc) FROM r
+"""

@@ -159,3 +159,20 @@ SELECT t.*,
        CAST(f.tx_count_so_far > 0 AS INT) AS is_returning_user
 FROM tx t JOIN frames f USING (tx_id)
 """
+
+# Reference SQL: the first landed copy of each transaction, unchanged, with its delivery count.
+DEDUPE_TRANSFERS_SQL = """
+SELECT t.*, d.deliveries
+FROM (SELECT * FROM transfers QUALIFY row_number() OVER (PARTITION BY tx_id ORDER BY loaded_at) = 1) t
+JOIN (SELECT tx_id, CAST(count(*) AS BIGINT) AS deliveries FROM transfers GROUP BY tx_id) d USING (tx_id)
+"""
+
+# Reference SQL: ln(1 + amount), NULL at or below -1 and for missing amounts.
+AMOUNT_LOG_SQL = f"""
+SELECT tx_id, amount, CASE WHEN amount > -1 THEN ln(1 + amount) END AS amount_log FROM ({FIRST_LANDED_SQL})
+"""
+
+
+def one_feature_sql(name: str) -> str:
+    """Reference SQL for one column of the temporal features."""
+    return f"SELECT tx_id, {name} FROM ({TEMPORAL_FEATURES_SQL})"

@@ -97,3 +97,18 @@ SELECT 'train' AS split, isFraud, CAST(train AS BIGINT) AS rows FROM r2
 UNION ALL SELECT 'validation', isFraud, CAST(validation AS BIGINT) FROM r2
 UNION ALL SELECT 'test', isFraud, CAST(m - validation AS BIGINT) FROM r2
 """
+
+# Reference SQL: negatives per positive in the training split, from the quotas alone.
+POSITIVE_CLASS_WEIGHT_SQL = f"""
+WITH q AS ({SPLIT_CLASS_COUNTS_SQL})
+SELECT sum(rows) FILTER (WHERE isFraud = 0) AS negatives, sum(rows) FILTER (WHERE isFraud = 1) AS positives,
+       CAST(sum(rows) FILTER (WHERE isFraud = 0) AS DOUBLE) / greatest(sum(rows) FILTER (WHERE isFraud = 1), 1) AS positive_weight
+FROM q WHERE split = 'train'
+"""
+
+# Reference SQL: class-balanced weights of the training split.
+BALANCED_CLASS_WEIGHTS_SQL = f"""
+WITH q AS ({SPLIT_CLASS_COUNTS_SQL})
+SELECT CAST(isFraud AS TINYINT) AS isFraud, rows, sum(rows) OVER () / (count(*) OVER () * rows) AS weight
+FROM q WHERE split = 'train'
+"""
