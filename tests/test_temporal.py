@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -118,7 +119,17 @@ def test_later_rows_do_not_change_earlier_features(spark, sf001):
 
 
 def test_one_wide_exchange(spark, sf001):
-    plan = P.temporal_features(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = P.temporal_features(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
-    assert "hashpartitioning(nameOrig" in plan
     assert "SinglePartition" not in plan
+    # The only exchange of full-width rows is the block partitioning, which the join then reuses.
+    wide = [
+        line for line in plan.split("\n")
+        if "Exchange" in line and "loaded_at" in plan.split(line, 1)[1].split("Exchange", 1)[0]
+    ]
+    assert len(wide) == 1
+    assert re.search(r"hashpartitioning\(_acct_null#\d+, _acct#\d+, step#\d+, _blk#\d+L?,", wide[0])

@@ -7,7 +7,8 @@ not at the last peer of the current step.
 
 A window partitioned by account would put a hot account, which may hold a
 large share of the ledger, into one task. Instead rows are cut into *blocks*:
-``(account, step, *order[:-1], order[-1] >> block_bits)``. A block never holds
+``(account, step, *order[:-1], order[-1] >> block_bits)``, the account held
+as a NULL flag and a value so that every key joins by plain equality. A block never holds
 more than ``2 ** block_bits`` ordering values, so every task is bounded.
 
 1. ``blocks``: one narrow row per block with its row count and the count, sum
@@ -32,6 +33,9 @@ from txrisk.spec import DEFAULT_SPEC, FeatureSpec
 
 _BLOCK = "_blk"
 _EXACT = "_amt_exact"
+# The account as two never-null columns, so keys join by plain equality and
+# a NULL account is still one account.
+_ANULL, _AVAL = "_acct_null", "_acct"
 # Sums run in decimal, which is exact and so independent of the order rows
 # meet in; amounts of 1e18 or more do not fit and count as missing in sums.
 EXACT_TYPE = "decimal(28,10)"
@@ -46,20 +50,25 @@ def _widths(spec: FeatureSpec) -> tuple[int, ...]:
     return tuple(sorted({spec.short_hours, spec.long_hours}))
 
 
+def _account_keys(df: DataFrame, acct: str) -> DataFrame:
+    return df.withColumn(_ANULL, F.col(acct).isNull()).withColumn(_AVAL, F.coalesce(F.col(acct), F.lit("")))
+
+
 def block_context(rows: DataFrame, spec: FeatureSpec) -> DataFrame:
     """Per block: totals of earlier steps within each width and of earlier blocks of its step."""
-    acct, step, amt = spec.account, spec.step, spec.amount
+    step, amt = spec.step, spec.amount
     coarse = list(spec.order[:-1]) + [_BLOCK]
-    keys = [acct, step] + coarse
+    acct = [_ANULL, _AVAL]
+    keys = [*acct, step] + coarse
     blocks = rows.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_b_rows"),
         F.count(amt).alias("_b_cnt"),
         F.sum(_EXACT).alias("_b_sum"),
         F.max(amt).alias("_b_max"),
     )
-    by_step = Window.partitionBy(acct).orderBy(step)
+    by_step = Window.partitionBy(*acct).orderBy(step)
     before = by_step.rangeBetween(Window.unboundedPreceding, -1)
-    in_step = Window.partitionBy(acct, step).orderBy(*coarse).rowsBetween(Window.unboundedPreceding, -1)
+    in_step = Window.partitionBy(*acct, step).orderBy(*coarse).rowsBetween(Window.unboundedPreceding, -1)
     cols = [
         *keys,
         "_b_rows",
@@ -89,7 +98,7 @@ def block_context(rows: DataFrame, spec: FeatureSpec) -> DataFrame:
 
 def account_history(df: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
     """Per account: rows and the last step of ``df``, to stand in for history before a cut."""
-    return df.groupBy(spec.account).agg(
+    return _account_keys(df, spec.account).groupBy(_ANULL, _AVAL).agg(
         F.count(F.lit(1)).alias("_h_rows"), F.max(spec.step).alias("_h_step")
     )
 
@@ -106,20 +115,20 @@ def trailing_features(df: DataFrame, spec: FeatureSpec = DEFAULT_SPEC, history:
     step of ``df``, supplies prior counts and recency for accounts whose
     earlier rows are not in ``df``; frames must still lie within ``df``.
     """
-    acct, step, amt = spec.account, spec.step, spec.amount
+    step, amt = spec.step, spec.amount
     order = list(spec.order)
     coarse = order[:-1] + [_BLOCK]
-    keys = [acct, step] + coarse
+    keys = [_ANULL, _AVAL, step] + coarse
     base_cols = df.columns
-    rows = df.withColumn(_BLOCK, F.shiftright(F.col(order[-1]).cast("bigint"), spec.block_bits)).withColumn(
+    rows = _account_keys(df, spec.account)
+    rows = rows.withColumn(_BLOCK, F.shiftright(F.col(order[-1]).cast("bigint"), spec.block_bits)).withColumn(
         _EXACT, F.col(amt).try_cast(EXACT_TYPE)
     )
 
     ctx = block_context(rows, spec)
     if history is not None:
         # One row per account, joined to the narrow block context (already clustered by account).
-        h = history.withColumnRenamed(acct, "_h_acct")
-        ctx = ctx.join(h, ctx[acct].eqNullSafe(h["_h_acct"]), "left").select(
+        ctx = ctx.join(history, [_ANULL, _AVAL], "left").select(
             *[c for c in ctx.columns if c not in ("_p_rows", "_p_step")],
             (F.col("_p_rows") + F.coalesce(F.col("_h_rows"), F.lit(0))).alias("_p_rows"),
             F.coalesce(F.col("_p_step"), F.col("_h_step")).alias("_p_step"),
@@ -129,21 +138,13 @@ def trailing_features(df: DataFrame, spec: FeatureSpec = DEFAULT_SPEC, history:
     ranked = Window.partitionBy(*keys).orderBy(*order)
     inner = rows.select(
         *base_cols,
-        _BLOCK,
+        *[k for k in keys if k not in base_cols],
         F.count(amt).over(running).alias("_r_cnt"),
         F.sum(_EXACT).over(running).alias("_r_sum"),
         F.max(amt).over(running).alias("_r_max"),
         F.row_number().over(ranked).alias("_r_n"),
     )
-    cond = [inner[k].eqNullSafe(ctx[k]) for k in keys]
-    joined = inner.join(ctx, on=cond, how="inner").select(
-        *[inner[c] for c in base_cols],
-        *[ctx[c] for c in ctx.columns if c not in keys],
-        inner["_r_cnt"],
-        inner["_r_sum"],
-        inner["_r_max"],
-        inner["_r_n"],
-    )
+    joined = inner.join(ctx, on=keys, how="inner")
 
     s, l = spec.short_hours, spec.long_hours
 
