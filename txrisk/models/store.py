@@ -94,10 +94,20 @@ def has_model(spark: SparkSession, uri: str) -> bool:
     return True
 
 
+_LOADED: dict[str, PipelineModel] = {}
+
+
 def load_model(spark: SparkSession, uri: str) -> tuple[PipelineModel, dict]:
-    """The newest saved pipeline under ``uri`` and its manifest."""
+    """The newest saved pipeline under ``uri`` and its manifest.
+
+    A saved version never changes, so a pipeline is read once per process
+    and version; a newer save under the same URI is read when it appears.
+    """
     manifest = latest_manifest(spark, uri)
-    return PipelineModel.load(manifest["model_path"]), manifest
+    path = manifest["model_path"]
+    if path not in _LOADED:
+        _LOADED[path] = PipelineModel.load(path)
+    return _LOADED[path], manifest
 
 
 def read_curve(spark: SparkSession, manifest: dict):

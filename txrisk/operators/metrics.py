@@ -142,7 +142,7 @@ def roc_auc(df: DataFrame, label: str, score: str) -> DataFrame:
     return _auc_from_buckets(table, within_bucket_exact=True)
 
 
-def roc_auc_approx(df: DataFrame, label: str, score: str, buckets: int = 4000) -> DataFrame:
+def roc_auc_approx(df: DataFrame, label: str, score: str, buckets: int = 1000) -> DataFrame:
     """AUC with scores grouped into quantile buckets, each bucket counted as a tie.
 
     The error is at most Σ_b pos_b × neg_b / (2 P N); with balanced buckets
