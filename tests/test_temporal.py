@@ -133,3 +133,22 @@ def test_one_wide_exchange(spark, sf001):
     ]
     assert len(wide) == 1
     assert re.search(r"hashpartitioning\(_acct_null#\d+, _acct#\d+, step#\d+, _blk#\d+L?,", wide[0])
+
+
+def test_file_position_breaks_ties(spark):
+    from txrisk.plans.csv_jobs import CSV_SPEC
+
+    # Made-up parsed export lines: one account, two files, ties within a step.
+    rows = [
+        ("b.csv", 2, "A", 1, 10.0),
+        ("a.csv", 9, "A", 1, 20.0),
+        ("a.csv", 3, "A", 1, 30.0),
+        ("a.csv", 4, "A", 3, 40.0),
+        ("a.csv", 5, None, 3, 5.0),
+    ]
+    df = spark.createDataFrame(rows, "file_name string, line_no long, nameOrig string, step int, amount double")
+    got = {(r["file_name"], r["line_no"]): r for r in trailing_features(df, CSV_SPEC).collect()}
+    assert [got[k]["tx_count_so_far"] for k in [("a.csv", 3), ("a.csv", 9), ("b.csv", 2), ("a.csv", 4)]] == [0, 1, 2, 3]
+    assert got[("b.csv", 2)]["tx_sum_amt_6h"] == 60.0 and got[("a.csv", 9)]["tx_max_amt_2h"] == 30.0
+    assert got[("a.csv", 4)]["tx_count_2h"] == 1 and got[("a.csv", 4)]["hours_since_last_tx"] == 2.0
+    assert got[("a.csv", 5)]["tx_count_so_far"] == 0 and got[("a.csv", 5)]["hours_since_last_tx"] == -1.0

@@ -83,3 +83,10 @@ def inference_latency_summary(log: DataFrame) -> DataFrame:
 
 
 MEASURE_NAMES = ("requests", "request_bytes", "response_bytes", "duration_ms", *BUCKET_NAMES)
+
+
+def scoring_metrics_by_interval(log: DataFrame, every: str = "15 seconds") -> DataFrame:
+    """The scoring metrics per fixed interval of ``ts``, aligned to whole UTC minutes."""
+    lines = with_groups(distinct_lines(log))
+    start = F.window("ts", every).start.alias("window_start")
+    return lines.groupBy(start, *GROUP).agg(*measures())

@@ -48,3 +48,8 @@ SELECT app_version, CAST(timezone('UTC', ts) AS DATE) AS day, CAST(count(*) AS B
        sum(inference_ms) / sum(duration_ms) AS share_of_duration
 FROM l WHERE inference_ms IS NOT NULL GROUP BY ALL
 """
+
+
+def scoring_metrics_by_interval(spark: SparkSession, root: str) -> DataFrame:
+    """The service metrics per 15-second interval over the whole log, as the stream ends up."""
+    return S.scoring_metrics_by_interval(read_table(spark, root, "access_log"))
