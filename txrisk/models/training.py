@@ -121,9 +121,19 @@ def first_trees(model: GBTClassificationModel, k: int) -> GBTClassificationModel
     return out
 
 
-def _prepared(stages, df: DataFrame, label: str, weight) -> DataFrame:
+def _prepared(stages, df: DataFrame, label: str, weight, spread: bool = False) -> DataFrame:
+    """Features, label and weight, cached for the passes of a fit.
+
+    With ``spread``, an input with fewer partitions than the cluster has cores
+    is spread over all of them: tree fitting runs one task per partition and
+    level. Larger inputs already have more partitions and are left alone.
+    """
     out = PipelineModel(stages).transform(df).select("features", F.col(label).cast("double").alias("label"))
-    return out.withColumn("weight", weight).persist(StorageLevel.MEMORY_AND_DISK)
+    out = out.withColumn("weight", weight)
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if spread and out.rdd.getNumPartitions() < cores:
+        out = out.repartition(cores)
+    return out.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def fit_boosted(
@@ -132,7 +142,7 @@ def fit_boosted(
 ) -> Fit:
     stages = feature_stages(vocabulary, one_hot=False, sample=train)
     w = F.when(F.col("label") == 1.0, F.lit(float(positive_weight))).otherwise(F.lit(1.0))
-    tr = _prepared(stages, train, label, w)
+    tr = _prepared(stages, train, label, w, spread=True)
     va = _prepared(stages, validation, label, F.lit(1.0))
     try:
         gbt = GBTClassifier(
@@ -167,7 +177,7 @@ def fit_forest(
     w = F.lit(None).cast("double")
     for c, cw in sorted(class_weights.items()):
         w = F.when(F.col("label") == float(c), F.lit(float(cw))).otherwise(w)
-    tr = _prepared(stages, train, label, w)
+    tr = _prepared(stages, train, label, w, spread=True)
     try:
         rf = RandomForestClassifier(
             featuresCol="features", labelCol="label", weightCol="weight",

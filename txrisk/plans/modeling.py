@@ -33,8 +33,13 @@ def model_kind(model_type: str) -> str:
     return "boosted" if str(model_type).lower() == "xgb" else "forest"
 
 
+# Bumped when what a saved fit holds changes, so older fits are not reused.
+ARTIFACT_FORMAT = 2
+
+
 def _settings(kind: str) -> dict:
-    return asdict(BoostedParams()) if kind == "boosted" else asdict(ForestParams())
+    params = asdict(BoostedParams()) if kind == "boosted" else asdict(ForestParams())
+    return {**params, "format": ARTIFACT_FORMAT}
 
 
 def model_uri(spark: SparkSession, root: str, model_type: str = "xgb") -> str:
