@@ -22,28 +22,39 @@ def confusion(df: DataFrame, truth: str, pred: str) -> DataFrame:
     )
 
 
+REPORT_SCHEMA = "class INT, precision DOUBLE, recall DOUBLE, f1 DOUBLE, support BIGINT, _tp DOUBLE"
+# Classes of a classification label; more cells than this is not a confusion matrix.
+MAX_CELLS = 1_000_000
+
+
+def _ratio(a: float, b: float) -> float:
+    return a / b if b else 0.0
+
+
 def class_report(df: DataFrame, truth: str, pred: str) -> DataFrame:
-    """Per class in either column: precision, recall, F1 and support; 0/0 gives 0."""
-    cm = confusion(df, truth, pred)
-    classes = cm.select(F.col("t").alias("class")).union(cm.select(F.col("p").alias("class"))).distinct()
-    tp = cm.filter(F.col("t") == F.col("p")).select(F.col("t").alias("class"), F.col("n").alias("tp"))
-    predicted = cm.groupBy(F.col("p").alias("class")).agg(F.sum("n").alias("predicted"))
-    support = cm.groupBy(F.col("t").alias("class")).agg(F.sum("n").alias("support"))
-    j = classes.join(tp, "class", "left").join(predicted, "class", "left").join(support, "class", "left")
-    tp_c = F.coalesce(F.col("tp"), F.lit(0)).cast("double")
-    precision = F.coalesce(F.try_divide(tp_c, F.col("predicted").cast("double")), F.lit(0.0))
-    recall = F.coalesce(F.try_divide(tp_c, F.col("support").cast("double")), F.lit(0.0))
-    out = j.select(
-        F.col("class").cast("int").alias("class"),
-        precision.alias("precision"),
-        recall.alias("recall"),
-        F.coalesce(F.col("support"), F.lit(0)).cast("bigint").alias("support"),
-        tp_c.alias("_tp"),
-    )
-    f1 = F.coalesce(
-        F.try_divide(2 * F.col("precision") * F.col("recall"), F.col("precision") + F.col("recall")), F.lit(0.0)
-    )
-    return out.select("class", "precision", "recall", f1.alias("f1"), "support", "_tp")
+    """Per class in either column: precision, recall, F1 and support; 0/0 gives 0.
+
+    One distributed pass counts (truth, prediction) pairs; the matrix, at
+    most classes squared cells, is read back and the report built from it,
+    as MLlib's multiclass metrics do.
+    """
+    cells = confusion(df, truth, pred).limit(MAX_CELLS + 1).collect()
+    if len(cells) > MAX_CELLS:
+        raise ValueError("too many classes for a class report")
+    tp, predicted, support = {}, {}, {}
+    for c in cells:
+        t, p, n = c["t"], c["p"], int(c["n"])
+        predicted[p] = predicted.get(p, 0) + n
+        support[t] = support.get(t, 0) + n
+        if t == p:
+            tp[t] = tp.get(t, 0) + n
+    rows = []
+    for k in sorted(set(predicted) | set(support), key=lambda v: (v is None, v)):
+        prec = _ratio(tp.get(k, 0), predicted.get(k, 0))
+        rec = _ratio(tp.get(k, 0), support.get(k, 0))
+        f1 = _ratio(2 * prec * rec, prec + rec)
+        rows.append((k, prec, rec, f1, support.get(k, 0), float(tp.get(k, 0))))
+    return df.sparkSession.createDataFrame(rows, REPORT_SCHEMA)
 
 
 def report_summary(report: DataFrame) -> DataFrame:

@@ -55,7 +55,14 @@ def _split_rows(table: DataFrame) -> dict:
 
 
 def _auc(scored: DataFrame) -> float | None:
-    return metrics.roc_auc(scored, LABEL, "probability").collect()[0]["auc"]
+    """AUC of scored rows; they are kept while its passes read them, so the model scores once."""
+    from pyspark import StorageLevel
+
+    kept = scored.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return metrics.roc_auc(kept, LABEL, "probability").collect()[0]["auc"]
+    finally:
+        kept.unpersist()
 
 
 def train(spark: SparkSession, root: str, model_type: str = "xgb") -> tuple[PipelineModel, dict]:
@@ -228,17 +235,29 @@ def model_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 def holdout_evaluation(spark: SparkSession, root: str) -> DataFrame:
-    """Class report, accuracy, averages and AUC of the saved model on the test split."""
+    """Class report, accuracy, averages and AUC of the saved model on the test split.
+
+    The test split is scored once and kept for the two passes that read it:
+    the confusion counts and the AUC.
+    """
+    from pyspark import StorageLevel
+
     model, m = trained(spark, root, "xgb")
     test = training_table(spark, root).filter(F.col("split") == "test")
-    scored = score_rows(test, model, [LABEL])
-    report = metrics.class_report(scored, LABEL, "prediction")
-    auc = metrics.roc_auc(scored, LABEL, "probability").select("auc")
-    classes = report.select(
-        F.col("class").cast("string").alias("row"), "precision", "recall", "f1", "support"
+    scored = score_rows(test, model, [LABEL]).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        report = metrics.class_report(scored, LABEL, "prediction")
+        auc = metrics.roc_auc(scored, LABEL, "probability").collect()[0]["auc"]
+        classes = report.select(
+            F.col("class").cast("string").alias("row"), "precision", "recall", "f1", "support"
+        )
+        rows = classes.unionByName(metrics.report_summary(report)).collect()
+    finally:
+        scored.unpersist()
+    return spark.createDataFrame(
+        [(*r, auc) for r in rows],
+        "row STRING, precision DOUBLE, recall DOUBLE, f1 DOUBLE, support BIGINT, auc DOUBLE",
     )
-    rows = classes.unionByName(metrics.report_summary(report))
-    return rows.crossJoin(auc)
 
 
 def predict_requests(spark: SparkSession, root: str) -> DataFrame:
