@@ -120,7 +120,9 @@ def trailing_features(df: DataFrame, spec: FeatureSpec = DEFAULT_SPEC, history:
     coarse = order[:-1] + [_BLOCK]
     keys = [_ANULL, _AVAL, step] + coarse
     base_cols = df.columns
-    rows = _account_keys(df, spec.account)
+    # The account travels as its key pair only and is rebuilt after the join.
+    rows = _account_keys(df, spec.account).drop(spec.account)
+    carried = [c for c in base_cols if c != spec.account]
     rows = rows.withColumn(_BLOCK, F.shiftright(F.col(order[-1]).cast("bigint"), spec.block_bits)).withColumn(
         _EXACT, F.col(amt).try_cast(EXACT_TYPE)
     )
@@ -137,8 +139,8 @@ def trailing_features(df: DataFrame, spec: FeatureSpec = DEFAULT_SPEC, history:
     running = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = Window.partitionBy(*keys).orderBy(*order)
     inner = rows.select(
-        *base_cols,
-        *[k for k in keys if k not in base_cols],
+        *carried,
+        *[k for k in keys if k not in carried],
         F.count(amt).over(running).alias("_r_cnt"),
         F.sum(_EXACT).over(running).alias("_r_sum"),
         F.max(amt).over(running).alias("_r_max"),
@@ -164,8 +166,9 @@ def trailing_features(df: DataFrame, spec: FeatureSpec = DEFAULT_SPEC, history:
         .otherwise((F.col(step) - F.col("_p_step")).cast("double"))
     )
     short_count = count_h(s)
+    account = F.when(~F.col(_ANULL), F.col(_AVAL)).alias(spec.account)
     return joined.select(
-        *base_cols,
+        *[account if c == spec.account else F.col(c) for c in base_cols],
         amount_log(F.col(amt)).alias("amount_log"),
         short_count.alias(f"tx_count_{s}h"),
         count_h(l).alias(f"tx_count_{l}h"),
