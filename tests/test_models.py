@@ -109,3 +109,21 @@ def test_conform_stage_is_idempotent(spark):
     assert once.collect() == twice.collect()
     rows = once.collect()
     assert rows[0]["amount"] == MISSING_FILL and rows[1]["type"] is None and rows[1]["amount"] == MISSING_FILL
+
+
+def test_per_round_auc_matches_cut_models(spark, small_fit):
+    from txrisk.models.training import _prepared, feature_stages, prefix_aucs
+    from pyspark.ml.classification import GBTClassifier
+
+    table, vocab, fit = small_fit
+    stages = feature_stages(vocab, False, table)
+    va = _prepared(stages, table.filter(F.col("split") != "train"), "isFraud", F.lit(1.0))
+    tr = _prepared(stages, table.filter(F.col("split") == "train"), "isFraud", F.lit(1.0))
+    full = GBTClassifier(labelCol="label", weightCol="weight", maxDepth=3, maxIter=4, seed=21).fit(tr)
+    curve = prefix_aucs(full, va, 4)
+    from pyspark.ml.functions import vector_to_array
+
+    for r in (1, 4):
+        probs = first_trees(full, r).transform(va).select("label", vector_to_array("probability")[1].alias("p"))
+        want = metrics.roc_auc(probs, "label", "p").collect()[0]["auc"]
+        assert abs(curve[r - 1] - want) < 1e-12

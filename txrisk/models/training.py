@@ -21,7 +21,7 @@ from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, RandomForestClassifier
 from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txrisk.models.conform import MISSING_FILL, ConformStage
@@ -38,6 +38,8 @@ class BoostedParams:
     bins: int = 256
     seed: int = 21
     patience: int = 50
+    # Also measure the validation AUC of every round (one extra pass, rows times rounds wide).
+    track_auc: bool = False
 
 
 @dataclass(frozen=True)
@@ -121,6 +123,38 @@ def first_trees(model: GBTClassificationModel, k: int) -> GBTClassificationModel
     return out
 
 
+def prefix_aucs(model: GBTClassificationModel, rows: DataFrame, rounds: int) -> list:
+    """Validation AUC of the first r trees for r = 1 .. rounds, ties counting half.
+
+    Every tree scores the rows in one plan; each row's prefix margins are
+    exploded to (round, margin), and one grouped pass ranks margins per
+    round. The probability is increasing in the margin, so margins rank the
+    same way.
+    """
+    trees, weights = model.trees[:rounds], model.treeWeights[:rounds]
+    df = rows.select("features", "label")
+    for i, tree in enumerate(trees):
+        df = tree.copy().setPredictionCol(f"_t{i}").transform(df)
+    terms = F.array(*[F.col(f"_t{i}") * F.lit(float(w)) for i, w in enumerate(weights)])
+    start = F.struct(F.array().cast("array<double>").alias("m"), F.lit(0.0).alias("s"))
+    prefix = F.aggregate(
+        terms, start, lambda acc, x: F.struct(F.concat(acc["m"], F.array(acc["s"] + x)).alias("m"), (acc["s"] + x).alias("s"))
+    )["m"]
+    cells = df.select("label", F.posexplode(prefix).alias("r", "margin"))
+    per_margin = cells.groupBy("r", "margin").agg(
+        F.count_if(F.col("label") == 1.0).alias("pos"), F.count_if(F.col("label") == 0.0).alias("neg")
+    )
+    below = Window.partitionBy("r").orderBy("margin").rowsBetween(Window.unboundedPreceding, -1)
+    wins = per_margin.withColumn(
+        "wins", F.col("pos") * (F.coalesce(F.sum("neg").over(below), F.lit(0)) + F.col("neg") / 2.0)
+    )
+    per_round = wins.groupBy("r").agg(F.sum("pos").alias("p"), F.sum("neg").alias("n"), F.sum("wins").alias("w"))
+    out = {
+        int(x["r"]) + 1: (x["w"] / (x["p"] * x["n"]) if x["p"] and x["n"] else None) for x in per_round.collect()
+    }
+    return [out.get(r) for r in range(1, rounds + 1)]
+
+
 def _prepared(stages, df: DataFrame, label: str, weight, spread: bool = False) -> DataFrame:
     """Features, label and weight, cached for the passes of a fit.
 
@@ -155,12 +189,13 @@ def fit_boosted(
         # The boosting loss is twice the mean log loss; validation rows weigh 1.
         losses = [x / 2.0 for x in full.evaluateEachIteration(va)]
         best, stop = best_round(losses, params.patience)
+        aucs = prefix_aucs(full, va, stop) if params.track_auc else [None] * stop
         kept = first_trees(full, best)
     finally:
         tr.unpersist()
         va.unpersist()
     curve = [
-        {"round": r, "val_log_loss": losses[r - 1], "val_auc": None, "best": r == best}
+        {"round": r, "val_log_loss": losses[r - 1], "val_auc": aucs[r - 1], "best": r == best}
         for r in range(1, stop + 1)
     ]
     model = PipelineModel([*stages, kept])
