@@ -138,7 +138,13 @@ def test_one_hot_has_at_most_one_flag(spark, sf001):
 
 
 def test_narrow_types_fail_out_of_range(spark):
-    from txrisk.plans.contract_jobs import _INT_RANGE
-
-    lo, hi = _INT_RANGE["smallint"]
-    assert (lo, hi) == (-32768, 32767)
+    from txrisk.operators.contract import narrow
+
+    df = spark.createDataFrame([(1, 5, 1.1), (2, None, None)], "tx_id long, tx_count_2h long, amount double")
+    types = {"tx_count_2h": "int16", "amount": "float32"}
+    rows = {r["tx_id"]: r for r in narrow(df, types, keep=["tx_id"]).collect()}
+    assert rows[1]["tx_count_2h"] == 5 and rows[2]["tx_count_2h"] is None and rows[2]["amount"] is None
+    assert abs(rows[1]["amount"] - 1.1) < 1e-6 and rows[1]["amount"] != 1.1
+    big = spark.createDataFrame([(3, 40000, 1.0)], "tx_id long, tx_count_2h long, amount double")
+    with pytest.raises(Exception, match="out of smallint range"):
+        narrow(big, types, keep=["tx_id"]).collect()

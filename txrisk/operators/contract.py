@@ -13,6 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.functions.scalars import DECIMAL_PATTERN
+from txrisk.spec import NARROW_SQL_TYPES
+
+_INT_RANGE = {
+    "tinyint": (-(2**7), 2**7 - 1),
+    "smallint": (-(2**15), 2**15 - 1),
+    "int": (-(2**31), 2**31 - 1),
+    "bigint": (-(2**63), 2**63 - 1),
+}
 
 
 def _names(names: Sequence[str]) -> Column:
@@ -119,3 +127,23 @@ def strict_categories(df: DataFrame, col: str, allowed: Sequence[str], on_error:
     elif on_error != "quarantine":
         raise ValueError("on_error must be 'quarantine' or 'raise'")
     return out
+
+
+def narrow(df: DataFrame, training_types: dict, keep: Sequence[str] = ()) -> DataFrame:
+    """``keep`` columns and each column of ``training_types`` cast to its narrow type.
+
+    Floats round to the nearest single-precision value and NULLs stay NULL;
+    an integer outside its narrow range fails the job rather than wrapping.
+    """
+    cols = []
+    for f, training_type in training_types.items():
+        sql_type = NARROW_SQL_TYPES[training_type]
+        c = F.col(f)
+        if sql_type in _INT_RANGE:
+            lo, hi = _INT_RANGE[sql_type]
+            c = F.when(
+                c.isNotNull() & ((c < lo) | (c > hi)),
+                F.raise_error(F.concat(F.lit(f"{f} out of {sql_type} range: "), c.cast("string"))),
+            ).otherwise(c)
+        cols.append(c.cast(sql_type).alias(f))
+    return df.select(*keep, *cols)

@@ -12,7 +12,7 @@ from txrisk.plans.features import TEMPORAL_FEATURES_SQL
 from txrisk.sources.contract import load_contract
 from txrisk.sources.ledger import transactions
 from txrisk.sources.tables import read_table
-from txrisk.spec import DEFAULT_SPEC, NARROW_SQL_TYPES
+from txrisk.spec import DEFAULT_SPEC
 
 # A category column with more distinct values than this is not categorical.
 MAX_CATEGORIES = 100_000
@@ -78,28 +78,7 @@ def narrow_types(spark: SparkSession, root: str) -> DataFrame:
     """Numeric features cast to their training types; an out-of-range integer fails the job."""
     spec = load_contract(spark, root)
     feats = trailing_features(transactions(spark, root), DEFAULT_SPEC)
-    cols = []
-    for f in spec.numeric:
-        sql_type = NARROW_SQL_TYPES[spec.training_types[f]]
-        if sql_type in ("tinyint", "smallint", "int", "bigint"):
-            c = F.col(f)
-            lo, hi = _INT_RANGE[sql_type]
-            checked = F.when(
-                c.isNotNull() & ((c < lo) | (c > hi)),
-                F.raise_error(F.concat(F.lit(f"{f} out of {sql_type} range: "), c.cast("string"))),
-            ).otherwise(c)
-            cols.append(checked.cast(sql_type).alias(f))
-        else:
-            cols.append(F.col(f).cast(sql_type).alias(f))
-    return feats.select("tx_id", *cols)
-
-
-_INT_RANGE = {
-    "tinyint": (-(2**7), 2**7 - 1),
-    "smallint": (-(2**15), 2**15 - 1),
-    "int": (-(2**31), 2**31 - 1),
-    "bigint": (-(2**63), 2**63 - 1),
-}
+    return C.narrow(feats, {f: spec.training_types[f] for f in spec.numeric}, keep=["tx_id"])
 
 
 def account_time_order(spark: SparkSession, root: str) -> DataFrame:
