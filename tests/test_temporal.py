@@ -74,6 +74,27 @@ def test_golden_ignores_partitioning(spark):
     _check_golden(trailing_features(df, FeatureSpec(block_bits=1)).collect())
 
 
+def test_golden_with_short_periods(spark):
+    # Periods of 5 and 6 steps put period boundaries inside the 6-hour frames.
+    for period in (5, 6):
+        _check_golden(trailing_features(_golden_df(spark), FeatureSpec(period_steps=period)).collect())
+
+
+def test_period_shorter_than_frame_is_refused(spark):
+    import pytest
+
+    with pytest.raises(ValueError):
+        trailing_features(_golden_df(spark), FeatureSpec(period_steps=4))
+
+
+def test_short_periods_match_oracle(spark, sf001):
+    from txrisk.sources.ledger import transactions
+
+    got = trailing_features(transactions(spark, sf001), FeatureSpec(period_steps=5))
+    want = duck(sf001).sql(P.TEMPORAL_FEATURES_SQL).df()
+    assert_frames_match(got, want, "tx_id")
+
+
 def test_amount_log_edges(spark):
     df = spark.createDataFrame(
         [(0, 0, "A", 0.0), (1, 0, "A", -0.5), (2, 0, "A", -1.0), (3, 0, "A", -3.0), (4, 0, "A", 9000.0)], SCHEMA

@@ -36,6 +36,7 @@ _EXACT = "_amt_exact"
 # The account as two never-null columns, so keys join by plain equality and
 # a NULL account is still one account.
 _ANULL, _AVAL = "_acct_null", "_acct"
+_PERIOD, _HALO = "_period", "_halo"
 # Sums run in decimal, which is exact and so independent of the order rows
 # meet in; amounts of 1e18 or more do not fit and count as missing in sums.
 EXACT_TYPE = "decimal(28,10)"
@@ -55,29 +56,62 @@ def _account_keys(df: DataFrame, acct: str) -> DataFrame:
 
 
 def block_context(rows: DataFrame, spec: FeatureSpec) -> DataFrame:
-    """Per block: totals of earlier steps within each width and of earlier blocks of its step."""
+    """Per block: totals of earlier steps within each width, of all earlier rows, and of
+    earlier blocks of its step.
+
+    Time is cut into periods of ``spec.period_steps`` steps so that no task
+    holds an account's whole history. Per (account, period), one row of
+    totals gives each period the rows and the last active step before it.
+    Frame totals are windowed per (account, period); each block is also
+    copied, as a halo, into the next period when a frame of that period can
+    reach it, and halo copies count only inside frames.
+    """
     step, amt = spec.step, spec.amount
     coarse = list(spec.order[:-1]) + [_BLOCK]
     acct = [_ANULL, _AVAL]
     keys = [*acct, step] + coarse
+    widths = [h for h in _widths(spec) if h >= 2]
+    reach = max(widths, default=1) - 1
+    period_len = spec.period_steps
+    if period_len < reach:
+        raise ValueError("period_steps must be at least the widest frame minus one")
     blocks = rows.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_b_rows"),
         F.count(amt).alias("_b_cnt"),
         F.sum(_EXACT).alias("_b_sum"),
         F.max(amt).alias("_b_max"),
+    ).withColumn(_PERIOD, F.floor(F.col(step) / F.lit(period_len)))
+
+    # One row per (account, period): rows and last step of all earlier periods.
+    periods = blocks.groupBy(*acct, _PERIOD).agg(F.sum("_b_rows").alias("_t_rows"), F.max(step).alias("_t_step"))
+    earlier = Window.partitionBy(*acct).orderBy(_PERIOD).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = periods.select(
+        *acct,
+        _PERIOD,
+        F.coalesce(F.sum("_t_rows").over(earlier), F.lit(0)).alias("_o_rows"),
+        F.max("_t_step").over(earlier).alias("_o_step"),
+    )
+
+    own = blocks.withColumn(_HALO, F.lit(False))
+    halo = blocks.filter(F.col(step) >= (F.col(_PERIOD) + 1) * period_len - reach).select(
+        *[F.col(c) for c in blocks.columns if c != _PERIOD],
+        (F.col(_PERIOD) + 1).alias(_PERIOD),
+        F.lit(True).alias(_HALO),
     )
-    by_step = Window.partitionBy(*acct).orderBy(step)
+    both = own.unionByName(halo)
+    by_step = Window.partitionBy(*acct, _PERIOD).orderBy(step)
     before = by_step.rangeBetween(Window.unboundedPreceding, -1)
-    in_step = Window.partitionBy(*acct, step).orderBy(*coarse).rowsBetween(Window.unboundedPreceding, -1)
+    mine = ~F.col(_HALO)
     cols = [
         *keys,
+        _PERIOD,
+        _HALO,
         "_b_rows",
-        F.coalesce(F.sum("_b_rows").over(before), F.lit(0)).alias("_p_rows"),
-        F.max(step).over(before).alias("_p_step"),
-        F.coalesce(F.sum("_b_rows").over(in_step), F.lit(0)).alias("_q_rows"),
-        F.coalesce(F.sum("_b_cnt").over(in_step), F.lit(0)).alias("_q_cnt"),
-        F.sum("_b_sum").over(in_step).alias("_q_sum"),
-        F.max("_b_max").over(in_step).alias("_q_max"),
+        "_b_cnt",
+        "_b_sum",
+        "_b_max",
+        F.coalesce(F.sum(F.when(mine, F.col("_b_rows"))).over(before), F.lit(0)).alias("_w_rows"),
+        F.max(F.when(mine, F.col(step))).over(before).alias("_w_step"),
     ]
     for h in _widths(spec):
         if h >= 2:
@@ -93,7 +127,28 @@ def block_context(rows: DataFrame, spec: FeatureSpec) -> DataFrame:
                 F.lit(None).cast(EXACT_TYPE).alias(f"_p_sum_{h}"),
                 F.lit(None).cast("double").alias(f"_p_max_{h}"),
             ]
-    return blocks.select(*cols)
+    framed = both.select(*cols).filter(mine)
+
+    in_step = Window.partitionBy(*acct, _PERIOD, step).orderBy(*coarse).rowsBetween(Window.unboundedPreceding, -1)
+    with_step = framed.select(
+        *[c for c in framed.columns if c not in ("_b_cnt", "_b_sum", "_b_max", _HALO)],
+        F.coalesce(F.sum("_b_rows").over(in_step), F.lit(0)).alias("_q_rows"),
+        F.coalesce(F.sum("_b_cnt").over(in_step), F.lit(0)).alias("_q_cnt"),
+        F.sum("_b_sum").over(in_step).alias("_q_sum"),
+        F.max("_b_max").over(in_step).alias("_q_max"),
+    )
+    j = with_step.join(offsets, [*acct, _PERIOD], "inner")
+    return j.select(
+        *keys,
+        "_b_rows",
+        (F.col("_w_rows") + F.col("_o_rows")).alias("_p_rows"),
+        F.coalesce(F.col("_w_step"), F.col("_o_step")).alias("_p_step"),
+        "_q_rows",
+        "_q_cnt",
+        "_q_sum",
+        "_q_max",
+        *[c for h in _widths(spec) for c in (f"_p_cnt_{h}", f"_p_sum_{h}", f"_p_max_{h}")],
+    )
 
 
 def account_history(df: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:

@@ -52,7 +52,8 @@ class FeatureSpec:
 
     ``order`` lists the columns that order an account's rows after ``step``;
     its last column must be integral, since rows are grouped into blocks of
-    ``2 ** block_bits`` consecutive values of it.
+    ``2 ** block_bits`` consecutive values of it. Account history is summed
+    per period of ``period_steps`` steps, which bounds the work of one task.
     """
 
     account: str = "nameOrig"
@@ -64,6 +65,7 @@ class FeatureSpec:
     short_hours: int = 2
     long_hours: int = 6
     block_bits: int = 20
+    period_steps: int = 168
     features: tuple[str, ...] = FEATURES
     training_types: dict = field(default_factory=lambda: dict(TRAINING_TYPES))
 
