@@ -47,7 +47,7 @@ def brute_force(rows):
 
 
 @settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(rows_strategy, st.integers(min_value=0, max_value=3), st.sampled_from([5, 7, 168]))
+@given(rows_strategy, st.integers(min_value=0, max_value=3), st.sampled_from([None, 5, 7, 168]))
 def test_matches_brute_force(spark, generated, bits, period):
     rows = [(i * 3 + 1, a, s, x) for i, (a, s, x) in enumerate(generated)]
     df = spark.createDataFrame(rows, "tx_id long, nameOrig string, step int, amount double")

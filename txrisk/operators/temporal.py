@@ -55,18 +55,79 @@ def _account_keys(df: DataFrame, acct: str) -> DataFrame:
     return df.withColumn(_ANULL, F.col(acct).isNull()).withColumn(_AVAL, F.coalesce(F.col(acct), F.lit("")))
 
 
+def _frame_columns(spec: FeatureSpec, by_step) -> list[Column]:
+    cols = []
+    for h in _widths(spec):
+        if h >= 2:
+            frame = by_step.rangeBetween(-(h - 1), -1)
+            cols += [
+                F.coalesce(F.sum("_b_cnt").over(frame), F.lit(0)).alias(f"_p_cnt_{h}"),
+                F.sum("_b_sum").over(frame).alias(f"_p_sum_{h}"),
+                F.max("_b_max").over(frame).alias(f"_p_max_{h}"),
+            ]
+        else:
+            cols += [
+                F.lit(0).cast("bigint").alias(f"_p_cnt_{h}"),
+                F.lit(None).cast(EXACT_TYPE).alias(f"_p_sum_{h}"),
+                F.lit(None).cast("double").alias(f"_p_max_{h}"),
+            ]
+    return cols
+
+
+def _blocks(rows: DataFrame, spec: FeatureSpec, keys: list[str]) -> DataFrame:
+    return rows.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_b_rows"),
+        F.count(spec.amount).alias("_b_cnt"),
+        F.sum(_EXACT).alias("_b_sum"),
+        F.max(spec.amount).alias("_b_max"),
+    )
+
+
 def block_context(rows: DataFrame, spec: FeatureSpec) -> DataFrame:
     """Per block: totals of earlier steps within each width, of all earlier rows, and of
     earlier blocks of its step.
 
-    Time is cut into periods of ``spec.period_steps`` steps so that no task
-    holds an account's whole history. Per (account, period), one row of
+    By default one window runs over all blocks of an account, ordered by
+    step; both of its frames share one exchange. An account's blocks number
+    at most its active steps times the blocks per step, which stays small
+    over months. For ledgers spanning years, ``spec.period_steps`` also cuts
+    time into periods (see ``_period_context``).
+    """
+    if spec.period_steps:
+        return _period_context(rows, spec)
+    step = spec.step
+    coarse = list(spec.order[:-1]) + [_BLOCK]
+    acct = [_ANULL, _AVAL]
+    keys = [*acct, step] + coarse
+    blocks = _blocks(rows, spec, keys)
+    by_step = Window.partitionBy(*acct).orderBy(step)
+    before = by_step.rangeBetween(Window.unboundedPreceding, -1)
+    in_step = Window.partitionBy(*acct, step).orderBy(*coarse).rowsBetween(Window.unboundedPreceding, -1)
+    cols = [
+        *keys,
+        "_b_rows",
+        F.coalesce(F.sum("_b_rows").over(before), F.lit(0)).alias("_p_rows"),
+        F.max(step).over(before).alias("_p_step"),
+        F.coalesce(F.sum("_b_rows").over(in_step), F.lit(0)).alias("_q_rows"),
+        F.coalesce(F.sum("_b_cnt").over(in_step), F.lit(0)).alias("_q_cnt"),
+        F.sum("_b_sum").over(in_step).alias("_q_sum"),
+        F.max("_b_max").over(in_step).alias("_q_max"),
+        *_frame_columns(spec, by_step),
+    ]
+    return blocks.select(*cols)
+
+
+def _period_context(rows: DataFrame, spec: FeatureSpec) -> DataFrame:
+    """``block_context`` with time cut into periods of ``spec.period_steps`` steps.
+
+    No task then holds an account's whole history, at the price of three
+    more narrow shuffles. Per (account, period), one row of
     totals gives each period the rows and the last active step before it.
     Frame totals are windowed per (account, period); each block is also
     copied, as a halo, into the next period when a frame of that period can
     reach it, and halo copies count only inside frames.
     """
-    step, amt = spec.step, spec.amount
+    step = spec.step
     coarse = list(spec.order[:-1]) + [_BLOCK]
     acct = [_ANULL, _AVAL]
     keys = [*acct, step] + coarse
@@ -75,12 +136,7 @@ def block_context(rows: DataFrame, spec: FeatureSpec) -> DataFrame:
     period_len = spec.period_steps
     if period_len < reach:
         raise ValueError("period_steps must be at least the widest frame minus one")
-    blocks = rows.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_b_rows"),
-        F.count(amt).alias("_b_cnt"),
-        F.sum(_EXACT).alias("_b_sum"),
-        F.max(amt).alias("_b_max"),
-    ).withColumn(_PERIOD, F.floor(F.col(step) / F.lit(period_len)))
+    blocks = _blocks(rows, spec, keys).withColumn(_PERIOD, F.floor(F.col(step) / F.lit(period_len)))
 
     # One row per (account, period): rows and last step of all earlier periods.
     periods = blocks.groupBy(*acct, _PERIOD).agg(F.sum("_b_rows").alias("_t_rows"), F.max(step).alias("_t_step"))
@@ -112,21 +168,8 @@ def block_context(rows: DataFrame, spec: FeatureSpec) -> DataFrame:
         "_b_max",
         F.coalesce(F.sum(F.when(mine, F.col("_b_rows"))).over(before), F.lit(0)).alias("_w_rows"),
         F.max(F.when(mine, F.col(step))).over(before).alias("_w_step"),
+        *_frame_columns(spec, by_step),
     ]
-    for h in _widths(spec):
-        if h >= 2:
-            frame = by_step.rangeBetween(-(h - 1), -1)
-            cols += [
-                F.coalesce(F.sum("_b_cnt").over(frame), F.lit(0)).alias(f"_p_cnt_{h}"),
-                F.sum("_b_sum").over(frame).alias(f"_p_sum_{h}"),
-                F.max("_b_max").over(frame).alias(f"_p_max_{h}"),
-            ]
-        else:
-            cols += [
-                F.lit(0).cast("bigint").alias(f"_p_cnt_{h}"),
-                F.lit(None).cast(EXACT_TYPE).alias(f"_p_sum_{h}"),
-                F.lit(None).cast("double").alias(f"_p_max_{h}"),
-            ]
     framed = both.select(*cols).filter(mine)
 
     in_step = Window.partitionBy(*acct, _PERIOD, step).orderBy(*coarse).rowsBetween(Window.unboundedPreceding, -1)

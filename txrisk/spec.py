@@ -52,8 +52,9 @@ class FeatureSpec:
 
     ``order`` lists the columns that order an account's rows after ``step``;
     its last column must be integral, since rows are grouped into blocks of
-    ``2 ** block_bits`` consecutive values of it. Account history is summed
-    per period of ``period_steps`` steps, which bounds the work of one task.
+    ``2 ** block_bits`` consecutive values of it. With ``period_steps`` set,
+    account history is also summed per period of that many steps, which
+    bounds the work of one task on ledgers spanning years.
     """
 
     account: str = "nameOrig"
@@ -65,7 +66,7 @@ class FeatureSpec:
     short_hours: int = 2
     long_hours: int = 6
     block_bits: int = 20
-    period_steps: int = 168
+    period_steps: int | None = None
     features: tuple[str, ...] = FEATURES
     training_types: dict = field(default_factory=lambda: dict(TRAINING_TYPES))
 
