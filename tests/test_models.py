@@ -127,3 +127,11 @@ def test_per_round_auc_matches_cut_models(spark, small_fit):
         probs = first_trees(full, r).transform(va).select("label", vector_to_array("probability")[1].alias("p"))
         want = metrics.roc_auc(probs, "label", "p").collect()[0]["auc"]
         assert abs(curve[r - 1] - want) < 1e-12
+
+
+def test_scores_ignore_partitioning(spark, small_fit):
+    table, vocab, fit = small_fit
+    manifest = {"type_categories": vocab, "model_version": "v"}
+    a, _ = score_table(table, fit.model, manifest, ["tx_id"])
+    b, _ = score_table(table.repartition(11, "isFraud"), fit.model, manifest, ["tx_id"])
+    assert sorted(a.collect()) == sorted(b.collect())
