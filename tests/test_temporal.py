@@ -173,3 +173,12 @@ def test_file_position_breaks_ties(spark):
     assert got[("b.csv", 2)]["tx_sum_amt_6h"] == 60.0 and got[("a.csv", 9)]["tx_max_amt_2h"] == 30.0
     assert got[("a.csv", 4)]["tx_count_2h"] == 1 and got[("a.csv", 4)]["hours_since_last_tx"] == 2.0
     assert got[("a.csv", 5)]["tx_count_so_far"] == 0 and got[("a.csv", 5)]["hours_since_last_tx"] == -1.0
+
+
+def test_features_bitwise_equal_across_partitionings(spark, sf001):
+    from txrisk.sources.ledger import transactions
+
+    tx = transactions(spark, sf001)
+    a = sorted(tuple(r) for r in trailing_features(tx).collect())
+    b = sorted(tuple(r) for r in trailing_features(tx.repartition(13, "amount")).collect())
+    assert a == b
