@@ -65,34 +65,43 @@ def test_golden_edges(spark):
 
 def test_golden_with_tiny_blocks(spark):
     # One ordering value per block forces every in-step prefix through the block context.
-    spec = FeatureSpec(block_bits=0)
+    spec = FeatureSpec(block_bits=0, hot_rows=None)
     _check_golden(trailing_features(_golden_df(spark), spec).collect())
 
 
+def test_golden_with_hot_and_other_accounts(spark):
+    # Account A (six rows) takes the block plan, B and C one window each; then every account as hot.
+    for hot in (3, 0):
+        _check_golden(trailing_features(_golden_df(spark), FeatureSpec(hot_rows=hot, block_bits=1)).collect())
+
+
 def test_golden_ignores_partitioning(spark):
     df = _golden_df(spark).repartition(7)
     _check_golden(trailing_features(df, FeatureSpec(block_bits=1)).collect())
+    _check_golden(trailing_features(df, FeatureSpec(block_bits=1, hot_rows=None)).collect())
 
 
 def test_golden_with_short_periods(spark):
     # Periods of 5 and 6 steps put period boundaries inside the 6-hour frames.
     for period in (5, 6):
-        _check_golden(trailing_features(_golden_df(spark), FeatureSpec(period_steps=period)).collect())
+        spec = FeatureSpec(period_steps=period, hot_rows=None)
+        _check_golden(trailing_features(_golden_df(spark), spec).collect())
 
 
 def test_period_shorter_than_frame_is_refused(spark):
     import pytest
 
     with pytest.raises(ValueError):
-        trailing_features(_golden_df(spark), FeatureSpec(period_steps=4))
+        trailing_features(_golden_df(spark), FeatureSpec(period_steps=4, hot_rows=None))
 
 
 def test_short_periods_match_oracle(spark, sf001):
     from txrisk.sources.ledger import transactions
 
-    got = trailing_features(transactions(spark, sf001), FeatureSpec(period_steps=5))
     want = duck(sf001).sql(P.TEMPORAL_FEATURES_SQL).df()
-    assert_frames_match(got, want, "tx_id")
+    tx = transactions(spark, sf001)
+    for spec in (FeatureSpec(period_steps=5, hot_rows=None), FeatureSpec(hot_rows=None), FeatureSpec(hot_rows=50)):
+        assert_frames_match(trailing_features(tx, spec), want, "tx_id")
 
 
 def test_amount_log_edges(spark):
@@ -139,19 +148,37 @@ def test_later_rows_do_not_change_earlier_features(spark, sf001):
     assert a == b
 
 
-def test_one_wide_exchange(spark, sf001):
+def _plan(spark, df):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        plan = P.temporal_features(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+        return df._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
-    assert "SinglePartition" not in plan
-    # The only exchange of full-width rows is the block partitioning, which the join then reuses.
-    wide = [
+
+
+def _wide_exchanges(plan):
+    return [
         line for line in plan.split("\n")
         if "Exchange" in line and "loaded_at" in plan.split(line, 1)[1].split("Exchange", 1)[0]
     ]
+
+
+def test_one_wide_exchange_per_account_window(spark, sf001):
+    plan = _plan(spark, P.temporal_features(spark, sf001))
+    assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "SinglePartition" not in plan
+    wide = _wide_exchanges(plan)
+    assert len(wide) == 1
+    assert re.search(r"hashpartitioning\(_acct_null#\d+, _acct#\d+, \d+\)", wide[0])
+
+
+def test_one_wide_exchange(spark, sf001):
+    from txrisk.sources.ledger import transactions
+
+    plan = _plan(spark, trailing_features(transactions(spark, sf001), FeatureSpec(hot_rows=None)))
+    assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+    assert "SinglePartition" not in plan
+    # The only exchange of full-width rows is the block partitioning, which the join then reuses.
+    wide = _wide_exchanges(plan)
     assert len(wide) == 1
     assert re.search(r"hashpartitioning\(_acct_null#\d+, _acct#\d+, step#\d+, _blk#\d+L?,", wide[0])
 
@@ -181,4 +208,5 @@ def test_features_bitwise_equal_across_partitionings(spark, sf001):
     tx = transactions(spark, sf001)
     a = sorted(tuple(r) for r in trailing_features(tx).collect())
     b = sorted(tuple(r) for r in trailing_features(tx.repartition(13, "amount")).collect())
-    assert a == b
+    c = sorted(tuple(r) for r in trailing_features(tx, FeatureSpec(hot_rows=None)).collect())
+    assert a == b == c

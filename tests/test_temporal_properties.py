@@ -46,12 +46,17 @@ def brute_force(rows):
     return out
 
 
-@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(rows_strategy, st.integers(min_value=0, max_value=3), st.sampled_from([None, 5, 7, 168]))
-def test_matches_brute_force(spark, generated, bits, period):
+@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    rows_strategy,
+    st.integers(min_value=0, max_value=3),
+    st.sampled_from([None, 5, 7, 168]),
+    st.sampled_from([None, 0, 4, 1 << 20]),
+)
+def test_matches_brute_force(spark, generated, bits, period, hot):
     rows = [(i * 3 + 1, a, s, x) for i, (a, s, x) in enumerate(generated)]
     df = spark.createDataFrame(rows, "tx_id long, nameOrig string, step int, amount double")
-    spec = FeatureSpec(block_bits=bits, period_steps=period)
+    spec = FeatureSpec(block_bits=bits, period_steps=period, hot_rows=hot)
     got = {r["tx_id"]: r for r in trailing_features(df, spec).collect()}
     want = brute_force(rows)
     for tid, feats in want.items():

@@ -201,6 +201,12 @@ def account_history(df: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> DataFram
     )
 
 
+# Accounts with more rows than this above the limit go through the block plan.
+MAX_HOT_ACCOUNTS = 100_000
+_SEQ, _KEY = "_seq", "_k"
+_STEP_SHIFT = 1 << 32
+
+
 def trailing_features(df: DataFrame, spec: FeatureSpec = DEFAULT_SPEC, history: DataFrame | None = None) -> DataFrame:
     """All input rows and columns plus the trailing-window, recency and history features.
 
@@ -209,10 +215,92 @@ def trailing_features(df: DataFrame, spec: FeatureSpec = DEFAULT_SPEC, history:
     ``tx_count_so_far`` and ``is_returning_user`` (s and l being the short
     and long widths). The amount column should already have NaN as NULL.
 
-    ``history``, from ``account_history`` over the rows before the earliest
-    step of ``df``, supplies prior counts and recency for accounts whose
-    earlier rows are not in ``df``; frames must still lie within ``df``.
+    Accounts with more than ``spec.hot_rows`` rows, found by one per-account
+    count, use the block plan; all others use one window per account, which
+    is one wide shuffle and no narrow tables. With ``hot_rows`` unset every
+    account uses the block plan. ``history``, from ``account_history`` over
+    the rows before the earliest step of ``df``, supplies prior counts and
+    recency for accounts whose earlier rows are not in ``df``.
+    """
+    if spec.hot_rows is None:
+        return block_features(df, spec, history)
+    acct = spec.account
+    counts = df.groupBy(acct).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > spec.hot_rows)
+    hot = counts.select(acct).limit(MAX_HOT_ACCOUNTS + 1).collect()
+    if len(hot) > MAX_HOT_ACCOUNTS:
+        return block_features(df, spec, history)
+    if not hot:
+        return window_features(df, spec, history)
+    spark = df.sparkSession
+    hot_type = df.schema[acct].dataType.simpleString()
+    hot_df = F.broadcast(spark.createDataFrame([(r[0],) for r in hot], f"_hot {hot_type}"))
+    is_hot = df[acct].eqNullSafe(hot_df["_hot"])
+    hot_rows = df.join(hot_df, is_hot, "left_semi")
+    other = df.join(hot_df, is_hot, "left_anti")
+    return block_features(hot_rows, spec, history).unionByName(window_features(other, spec, history))
+
+
+def window_features(df: DataFrame, spec: FeatureSpec = DEFAULT_SPEC, history: DataFrame | None = None) -> DataFrame:
+    """The features with one window per account; for accounts of bounded size.
+
+    Rows are numbered within the account in (step, order); ordering by
+    ``step * 2^32 + number`` makes every key unique, and a RANGE frame whose
+    lower edge falls between two steps holds exactly the rows of the last h
+    steps up to and including the current row. Both windows share one
+    exchange; history, one row per account, joins on the same keys.
     """
+    step, amt, acct = spec.step, spec.amount, spec.account
+    base_cols = df.columns
+    pair = [_ANULL, _AVAL]
+    carried = [c for c in base_cols if c != acct]
+    rows = _account_keys(df, acct).drop(acct).withColumn(_EXACT, F.col(amt).try_cast(EXACT_TYPE))
+    numbered = rows.withColumn(_SEQ, F.row_number().over(Window.partitionBy(*pair).orderBy(step, *spec.order)))
+    keyed = numbered.withColumn(_KEY, F.col(step).cast("bigint") * F.lit(_STEP_SHIFT) + F.col(_SEQ))
+    by_key = Window.partitionBy(*pair).orderBy(_KEY)
+
+    def frame(h: int):
+        return by_key.rangeBetween(-((h - 1) * _STEP_SHIFT + _STEP_SHIFT // 2), 0)
+
+    s, l = spec.short_hours, spec.long_hours
+    windowed = keyed.select(
+        *carried,
+        *pair,
+        _SEQ,
+        F.lag(step).over(by_key).alias("_prev"),
+        F.count(amt).over(frame(s)).alias("_c_s"),
+        F.count(amt).over(frame(l)).alias("_c_l"),
+        F.sum(_EXACT).over(frame(s)).alias("_s_s"),
+        F.sum(_EXACT).over(frame(l)).alias("_s_l"),
+        F.max(amt).over(frame(s)).alias("_m_s"),
+    )
+    if history is not None:
+        windowed = windowed.join(history, pair, "left")
+    else:
+        windowed = windowed.withColumn("_h_rows", F.lit(None).cast("bigint")).withColumn(
+            "_h_step", F.lit(None).cast("int")
+        )
+    so_far = (F.col(_SEQ) - 1 + F.coalesce(F.col("_h_rows"), F.lit(0))).cast("int")
+    previous = F.coalesce(F.col("_prev"), F.col("_h_step"))
+    since = F.when(so_far == 0, F.lit(-1.0)).otherwise((F.col(step) - previous).cast("double"))
+    account = F.when(~F.col(_ANULL), F.col(_AVAL)).alias(acct)
+    return windowed.select(
+        *[account if c == acct else F.col(c) for c in base_cols],
+        amount_log(F.col(amt)).alias("amount_log"),
+        F.col("_c_s").alias(f"tx_count_{s}h"),
+        F.col("_c_l").alias(f"tx_count_{l}h"),
+        F.when(F.col("_c_s") > 0, F.col("_s_s").cast("double") / F.col("_c_s").cast("double")).alias(
+            f"tx_avg_amt_{s}h"
+        ),
+        F.col("_s_l").cast("double").alias(f"tx_sum_amt_{l}h"),
+        F.col("_m_s").alias(f"tx_max_amt_{s}h"),
+        since.alias("hours_since_last_tx"),
+        so_far.alias("tx_count_so_far"),
+        is_returning(so_far).alias("is_returning_user"),
+    )
+
+
+def block_features(df: DataFrame, spec: FeatureSpec = DEFAULT_SPEC, history: DataFrame | None = None) -> DataFrame:
+    """The features with the block plan, whatever the size of an account."""
     step, amt = spec.step, spec.amount
     order = list(spec.order)
     coarse = order[:-1] + [_BLOCK]

@@ -54,7 +54,8 @@ class FeatureSpec:
     its last column must be integral, since rows are grouped into blocks of
     ``2 ** block_bits`` consecutive values of it. With ``period_steps`` set,
     account history is also summed per period of that many steps, which
-    bounds the work of one task on ledgers spanning years.
+    bounds the work of one task on ledgers spanning years. Accounts with more
+    than ``hot_rows`` rows take the block plan; the rest one window each.
     """
 
     account: str = "nameOrig"
@@ -67,6 +68,7 @@ class FeatureSpec:
     long_hours: int = 6
     block_bits: int = 20
     period_steps: int | None = None
+    hot_rows: int | None = 1 << 20
     features: tuple[str, ...] = FEATURES
     training_types: dict = field(default_factory=lambda: dict(TRAINING_TYPES))
 
