@@ -5,22 +5,31 @@ i holds the account's rows j with ``step_j > step_i - h`` that come at or before
 i. That is neither SQL's ROWS nor its RANGE frame: it ends at the current row,
 not at the last peer of the current step.
 
-A window partitioned by account would put a hot account, which may hold a
-large share of the ledger, into one task. Instead rows are cut into *blocks*:
-``(account, step, *order[:-1], order[-1] >> block_bits)``, the account held
-as a NULL flag and a value so that every key joins by plain equality. A block never holds
-more than ``2 ** block_bits`` ordering values, so every task is bounded.
-
-1. ``blocks``: one narrow row per block with its row count and the count, sum
-   and max of its non-null amounts (partially aggregated before the shuffle).
-2. Over the blocks of an account, ordered by step, RANGE frames give totals of
-   the previous ``h - 1`` steps, all earlier rows and the previous active step.
-   Over the blocks of one step, a ROWS frame gives the earlier blocks' totals.
-   Both windows share one exchange, since hashing by account also clusters
-   by (account, step).
-3. Rows take running totals inside their block (one wide shuffle) and join
-   their block's context on the block key, which their partitioning already
-   satisfies, so the wide side is not shuffled again.
+Two plans compute the same values (sums run in decimal, so even the bits
+agree):
+
+* ``window_features``: one window per account. Rows are numbered in order
+  and a RANGE frame runs over ``step * 2^32 + number``; its lower edge falls
+  between two steps. One wide shuffle, but an account is one task.
+* ``block_features``: rows are cut into *blocks*
+  ``(account, step, *order[:-1], order[-1] >> block_bits)``, the account held
+  as a NULL flag and a value so that every key joins by plain equality. A
+  block never holds more than ``2 ** block_bits`` ordering values.
+
+  1. ``blocks``: one narrow row per block with its row count and the count,
+     sum and max of its non-null amounts (partially aggregated before the
+     shuffle).
+  2. Over the blocks of an account, ordered by step, RANGE frames give totals
+     of the previous ``h - 1`` steps, all earlier rows and the previous active
+     step. Over the blocks of one step, a ROWS frame gives the earlier blocks'
+     totals. Both windows share one exchange, since hashing by account also
+     clusters by (account, step).
+  3. Rows take running totals inside their block (one wide shuffle) and join
+     their block's context on the block key, which their partitioning
+     already satisfies, so the wide side is not shuffled again.
+
+``trailing_features`` counts rows per account once and sends accounts above
+``spec.hot_rows`` to the block plan and all others to the window plan.
 """
 
 from __future__ import annotations
