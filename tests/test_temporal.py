@@ -88,6 +88,13 @@ def test_golden_with_short_periods(spark):
         _check_golden(trailing_features(_golden_df(spark), spec).collect())
 
 
+def test_hot_threshold_must_fit_the_key(spark):
+    import pytest
+
+    with pytest.raises(ValueError):
+        trailing_features(_golden_df(spark), FeatureSpec(hot_rows=1 << 31))
+
+
 def test_period_shorter_than_frame_is_refused(spark):
     import pytest
 

@@ -233,6 +233,8 @@ def trailing_features(df: DataFrame, spec: FeatureSpec = DEFAULT_SPEC, history:
     """
     if spec.hot_rows is None:
         return block_features(df, spec, history)
+    if spec.hot_rows >= _STEP_SHIFT // 2:
+        raise ValueError("hot_rows must stay below 2^31 so row numbers fit beside the step")
     acct = spec.account
     counts = df.groupBy(acct).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > spec.hot_rows)
     hot = counts.select(acct).limit(MAX_HOT_ACCOUNTS + 1).collect()
