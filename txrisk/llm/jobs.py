@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txrisk.llm import bpe, exact, pii, simhash
+from txrisk.llm import bpe, exact, lines, mixture, pii, secrets, simhash, topk, toxicity
 
 
 def _documents(spark: SparkSession, root: str) -> DataFrame:
@@ -29,3 +29,28 @@ def near_copies(spark: SparkSession, root: str) -> DataFrame:
 def token_digests(spark: SparkSession, root: str) -> DataFrame:
     """Every document encoded to tokens and decoded again, as digests."""
     return bpe.bpe_tokens(_documents(spark, root), values=False)
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five highest inner products of every fiftieth vector with all others."""
+    return topk.top_k_of_embeddings(spark.read.parquet(f"{root}/embeddings.parquet"))
+
+
+def source_mixture(spark: SparkSession, root: str) -> DataFrame:
+    """Words that the training mix takes of every document, and its training position."""
+    return mixture.mixture_digest(_documents(spark, root))
+
+
+def boilerplate(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the lines that stand on many sources."""
+    return lines.boilerplate_digest(_documents(spark, root))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document by its nearest labelled examples."""
+    return toxicity.toxicity_digest(_documents(spark, root), spark.read.parquet(f"{root}/labels.parquet"))
+
+
+def leaked_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Credentials and random-looking strings in every document."""
+    return secrets.secrets_digest(_documents(spark, root))
