@@ -23,41 +23,37 @@ WORD = re.compile(r"\w+")
 #: Labelled rows that are fitted on, those with the smallest hash of their id.
 MAX_EXAMPLES = 10_000
 #: Terms must differ between the classes by this chi-square value; at most so many are used.
-LEAST_CHI_SQUARE, MAX_TERMS = 20.0, 4096
-NEIGHBOURS, BLOCK = 15, 64
+LEAST_CHI_SQUARE, MAX_TERMS = 20.0, 256
+NEIGHBOURS, BLOCK, BLOCKS_AT_ONCE = 15, 64, 8
 #: Weight of the prior in a vote, in neighbours of cosine 1.
 PRIOR_WEIGHT = 0.25
 
 
 class BlockMaxIndex:
-    """Inverted index over unit vectors, with each term's largest weight per block."""
+    """Inverted index over unit vectors: per term and block the weights of its vectors, and the largest of them."""
 
     def __init__(self, vectors: list[dict[int, float]], n_terms: int):
-        self.n_blocks = -(-len(vectors) // BLOCK)
-        self.block_max = np.zeros((n_terms, self.n_blocks))
-        self.postings: list[dict[int, tuple[list[int], list[float]]]] = [{} for _ in range(self.n_blocks)]
+        n_blocks = -(-len(vectors) // BLOCK)
+        self.postings = np.zeros((n_terms, n_blocks, BLOCK))
         for i, vector in enumerate(vectors):
-            for term, weight in vector.items():
-                ids, weights = self.postings[i // BLOCK].setdefault(term, ([], []))
-                ids.append(i % BLOCK)
-                weights.append(weight)
-                self.block_max[term, i // BLOCK] = max(weight, self.block_max[term, i // BLOCK])
+            self.postings[list(vector), i // BLOCK, i % BLOCK] = list(vector.values())
+        self.block_max = self.postings.max(axis=2)
 
     def nearest(self, vector: dict[int, float], k: int) -> list[tuple[float, int]]:
         """The ``k`` vectors of highest positive cosine as (cosine, index), ties to smaller indexes."""
-        terms = list(vector)
-        bounds = np.array([vector[t] for t in terms]) @ self.block_max[terms]
+        terms, weights = list(vector), np.array(list(vector.values()))
+        bounds = weights @ self.block_max[terms]
+        order = np.argsort(-bounds, kind="stable")
         best: list[tuple[float, int]] = []
-        for block in np.argsort(-bounds, kind="stable").tolist():
-            if bounds[block] <= 0 or len(best) == k and bounds[block] < -best[-1][0] - 1e-9:
+        for at in range(0, len(order), BLOCKS_AT_ONCE):
+            blocks = order[at : at + BLOCKS_AT_ONCE]
+            if bounds[blocks[0]] <= 0 or len(best) == k and bounds[blocks[0]] < -best[-1][0] - 1e-9:
                 break
-            scores = np.zeros(BLOCK)
-            for t in terms:
-                if t in self.postings[block]:
-                    ids, weights = self.postings[block][t]
-                    scores[ids] += vector[t] * np.array(weights)
-            best += [(-round(scores[i], 12), block * BLOCK + i) for i in np.flatnonzero(scores).tolist()]
-            best = sorted(best)[:k]
+            scores = np.round(np.tensordot(weights, self.postings[np.ix_(terms, blocks)], 1), 12).ravel()
+            least = max(-best[-1][0] if len(best) == k else 0.0, np.partition(scores, -k)[-k])
+            hits = np.flatnonzero((scores >= least) & (scores > 0))
+            ids = blocks[hits // BLOCK] * BLOCK + hits % BLOCK
+            best = sorted([*best, *zip((-scores[hits]).tolist(), ids.tolist(), strict=True)])[:k]
         return [(-s, i) for s, i in best]
 
 
@@ -118,12 +114,13 @@ def fit(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) ->
     """Choose terms and build the example index from at most ``max_examples`` labelled rows.
 
     ``labels`` has ``doc_id`` and ``toxic``; held-out rows and null labels are left
-    out, repeated ids count once. Document frequencies cover all of ``docs``.
+    out, repeated ids and equal texts count once. Document frequencies cover all of ``docs``.
     """
     known = labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL").where(~held_out()).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     known = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     texts = docs.select("doc_id", text_or_empty("text").alias("text"))
-    examples = saved(texts.join(F.broadcast(known), "doc_id").dropDuplicates(["doc_id"]), "labelled-texts")
+    # Copies of one text would tie all its words to the label, so each text is one example.
+    examples = saved(texts.join(F.broadcast(known), "doc_id").groupBy(F.xxhash64("text")).agg(*(F.min_by(c, "doc_id").alias(c) for c in ("doc_id", "text", "toxic"))), "labelled-texts")
     total, toxic = examples.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
 
     distinct = lambda: lambda texts: [[list(dict.fromkeys(WORD.findall(t.lower()))) for t in texts]]
