@@ -31,15 +31,15 @@ def text_or_empty(text: str) -> Column:
     return F.coalesce(F.col(text).cast("string"), F.lit(""))
 
 
-def text_groups(batch: pa.RecordBatch, text: str) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of rows whose texts hold about ``GROUP_BYTES``."""
+def text_groups(batch: pa.RecordBatch, text: str, size: int = GROUP_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of rows whose texts hold about ``size`` bytes."""
     if batch.num_rows == 0:
         return
     ends = np.cumsum(pc.binary_length(batch.column(text)).to_numpy(zero_copy_only=False))
     start = 0
     while start < batch.num_rows:
         before = ends[start - 1] if start else 0
-        stop = max(start + 1, int(np.searchsorted(ends, before + GROUP_BYTES, side="right")))
+        stop = max(start + 1, int(np.searchsorted(ends, before + size, side="right")))
         yield batch.slice(start, stop - start)
         start = stop
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txrisk.llm import bpe, exact, lines, mixture, pii, secrets, simhash, topk, toxicity
+from txrisk.llm import bpe, exact, lines, mixture, pii, repeats, secrets, simhash, topk, toxicity
 
 
 def _documents(spark: SparkSession, root: str) -> DataFrame:
@@ -54,3 +54,8 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
 def leaked_secrets(spark: SparkSession, root: str) -> DataFrame:
     """Credentials and random-looking strings in every document."""
     return secrets.secrets_digest(_documents(spark, root))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What stays of every document without passages of 400 bytes that stand elsewhere too."""
+    return repeats.without_repeats(_documents(spark, root)).drop("spans")
