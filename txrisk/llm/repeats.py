@@ -182,7 +182,8 @@ def _runs(texts: DataFrame, length: int, cuts: list[int]) -> DataFrame:
 def repeated_ranges(docs: DataFrame, scanned: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
     """The distinct texts that may hold repeats, and (digest, first, end) of their covered bytes."""
     seeds = scanned.dropDuplicates(["digest"]).select("digest", F.explode("seeds").alias("seed"))
-    often = seeds.groupBy("seed").agg(F.count("*").alias("n")).where("n > 1").select("seed")
+    # Written first, so that the join below can split a seed that very many texts hold.
+    often = saved(seeds.groupBy("seed").agg(F.count("*").alias("n")).where("n > 1").select("seed"), "repeat-often")
     wanted = saved(seeds.join(often, "seed").groupBy("digest").agg(F.collect_set("seed").alias("seeds")), "repeat-seeds")
     texts = docs.select(F.unhex(F.md5("text")).alias("digest"), "text").join(wanted, "digest")
     texts = saved(texts.groupBy("digest").agg(F.first("text").alias("text"), F.first("seeds").alias("seeds")), "repeat-texts")
