@@ -8,10 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import assert_frames_match, duck
+from txrisk.operators import contract as C
 from txrisk.operators.ordering import global_position
 from txrisk.plans import contract_jobs as K
 from txrisk.plans import service as SV
-from txrisk.sources.csv_export import distinct_lines, headers, parse_lines, transactions_from_csv
+from txrisk.sources.csv_export import distinct_lines, headers, parse_lines, transactions_from_csv, widest_header
 
 BOM = "﻿"
 
@@ -41,8 +42,9 @@ def test_csv_by_header_name(spark):
         "b.csv": ["step,type,nameOrig,isFraud", "1,PAYMENT,C9,0"],
     }
     lines = _lines(spark, files)
-    heads = headers(lines)
-    parsed = parse_lines(lines, heads)
+    width = widest_header(lines)
+    heads = headers(lines, width)
+    parsed = parse_lines(lines, heads, width)
     got = {(r["file_name"], r["line_no"]): r for r in parsed.collect()}
     ok = {k: r for k, r in got.items() if r["reason"] is None}
     assert sorted(ok) == [("a.csv", 2), ("a.csv", 3), ("a.csv", 8)]
@@ -148,3 +150,20 @@ def test_narrow_types_fail_out_of_range(spark):
     big = spark.createDataFrame([(3, 40000, 1.0)], "tx_id long, tx_count_2h long, amount double")
     with pytest.raises(Exception, match="out of smallint range"):
         narrow(big, types, keep=["tx_id"]).collect()
+
+
+def test_csv_with_many_columns(spark):
+    # A made-up export with 75 columns.
+    extra = [f"x{i}" for i in range(70)]
+    files = {"w.csv": [",".join([*extra, "step", "type", "amount", "nameOrig", "isFraud"]), ",".join(["v"] * 70) + ",3,DEBIT,1.5,C1,0"]}
+    lines = _lines(spark, files)
+    width = widest_header(lines)
+    row = parse_lines(lines, headers(lines, width), width).first()
+    assert width == 75 and (row["reason"], row["step"], row["amount"]) == (None, 3, 1.5)
+
+
+def test_every_unknown_category_is_named(spark):
+    df = spark.createDataFrame([(f"made-up-{i}",) for i in range(150)], "type string")
+    with pytest.raises(ValueError) as error:
+        C.strict_categories(df, "type", ["DEBIT"], on_error="raise")
+    assert all(f"'made-up-{i}'" in str(error.value) for i in range(150))

@@ -119,3 +119,10 @@ def test_weights_follow_quotas(spark, sf001):
     n = counts[0] + counts[1]
     assert math.isclose(bw[1]["weight"], n / (2 * counts[1]))
     assert math.isclose(bw[0]["rows"] * bw[0]["weight"], bw[1]["rows"] * bw[1]["weight"])
+
+
+def test_approximate_auc_with_a_heavily_repeated_score(spark):
+    # 40% of the scores are equal; half of the others lie just above.
+    df = spark.range(20_000).selectExpr("CAST(id % 7 = 0 AS INT) AS y", "CASE WHEN id % 5 < 2 THEN 0.5 ELSE 0.5 + (id % 997) * 1e-6 - (id % 7) * 1e-5 END AS s")
+    exact, near = (f(df, "y", "s").first()["auc"] for f in (metrics.roc_auc, metrics.roc_auc_approx))
+    assert abs(near - exact) <= 0.01 * exact

@@ -65,41 +65,27 @@ def test_golden_edges(spark):
 
 def test_golden_with_tiny_blocks(spark):
     # One ordering value per block forces every in-step prefix through the block context.
-    spec = FeatureSpec(block_bits=0, hot_rows=None)
+    spec = FeatureSpec(block_bits=0)
     _check_golden(trailing_features(_golden_df(spark), spec).collect())
 
 
-def test_golden_with_hot_and_other_accounts(spark):
-    # Account A (six rows) takes the block plan, B and C one window each; then every account as hot.
-    for hot in (3, 0):
-        _check_golden(trailing_features(_golden_df(spark), FeatureSpec(hot_rows=hot, block_bits=1)).collect())
-
-
 def test_golden_ignores_partitioning(spark):
     df = _golden_df(spark).repartition(7)
     _check_golden(trailing_features(df, FeatureSpec(block_bits=1)).collect())
-    _check_golden(trailing_features(df, FeatureSpec(block_bits=1, hot_rows=None)).collect())
 
 
 def test_golden_with_short_periods(spark):
     # Periods of 5 and 6 steps put period boundaries inside the 6-hour frames.
     for period in (5, 6):
-        spec = FeatureSpec(period_steps=period, hot_rows=None)
+        spec = FeatureSpec(period_steps=period)
         _check_golden(trailing_features(_golden_df(spark), spec).collect())
 
 
-def test_hot_threshold_must_fit_the_key(spark):
-    import pytest
-
-    with pytest.raises(ValueError):
-        trailing_features(_golden_df(spark), FeatureSpec(hot_rows=1 << 31))
-
-
 def test_period_shorter_than_frame_is_refused(spark):
     import pytest
 
     with pytest.raises(ValueError):
-        trailing_features(_golden_df(spark), FeatureSpec(period_steps=4, hot_rows=None))
+        trailing_features(_golden_df(spark), FeatureSpec(period_steps=4))
 
 
 def test_short_periods_match_oracle(spark, sf001):
@@ -107,7 +93,7 @@ def test_short_periods_match_oracle(spark, sf001):
 
     want = duck(sf001).sql(P.TEMPORAL_FEATURES_SQL).df()
     tx = transactions(spark, sf001)
-    for spec in (FeatureSpec(period_steps=5, hot_rows=None), FeatureSpec(hot_rows=None), FeatureSpec(hot_rows=50)):
+    for spec in (FeatureSpec(period_steps=5), FeatureSpec()):
         assert_frames_match(trailing_features(tx, spec), want, "tx_id")
 
 
@@ -170,18 +156,10 @@ def _wide_exchanges(plan):
     ]
 
 
-def test_one_wide_exchange_per_account_window(spark, sf001):
-    plan = _plan(spark, P.temporal_features(spark, sf001))
-    assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "SinglePartition" not in plan
-    wide = _wide_exchanges(plan)
-    assert len(wide) == 1
-    assert re.search(r"hashpartitioning\(_acct_null#\d+, _acct#\d+, \d+\)", wide[0])
-
-
 def test_one_wide_exchange(spark, sf001):
     from txrisk.sources.ledger import transactions
 
-    plan = _plan(spark, trailing_features(transactions(spark, sf001), FeatureSpec(hot_rows=None)))
+    plan = _plan(spark, trailing_features(transactions(spark, sf001)))
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
     assert "SinglePartition" not in plan
     # The only exchange of full-width rows is the block partitioning, which the join then reuses.
@@ -215,5 +193,20 @@ def test_features_bitwise_equal_across_partitionings(spark, sf001):
     tx = transactions(spark, sf001)
     a = sorted(tuple(r) for r in trailing_features(tx).collect())
     b = sorted(tuple(r) for r in trailing_features(tx.repartition(13, "amount")).collect())
-    c = sorted(tuple(r) for r in trailing_features(tx, FeatureSpec(hot_rows=None)).collect())
-    assert a == b == c
+    assert a == b
+
+
+def test_very_large_amounts_count_in_sums(spark):
+    rows = [(1, "A", 5, 2e18), (2, "A", 5, 10.0), (3, "A", 6, None), (4, "B", 5, float("inf"))]
+    df = spark.createDataFrame(rows, "tx_id long, nameOrig string, step int, amount double")
+    for spec in (FeatureSpec(block_bits=0), FeatureSpec(period_steps=5)):
+        got = {r["tx_id"]: r for r in trailing_features(df, spec).collect()}
+        assert got[2]["tx_avg_amt_2h"] == got[3]["tx_avg_amt_2h"] == 1e18 + 5
+        assert got[3]["tx_sum_amt_6h"] == 2e18 + 10
+        assert got[4]["tx_sum_amt_6h"] == float("inf")
+
+
+def test_one_account_with_a_million_rows(spark):
+    df = spark.range(1_000_000).selectExpr("id AS tx_id", "'A' AS nameOrig", "CAST(id % 744 AS INT) AS step", "1.0D AS amount")
+    totals = trailing_features(df).selectExpr("max(tx_count_so_far)", "max(tx_count_2h)", "sum(is_returning_user)").first()
+    assert tuple(totals) == (999_999, 2690, 999_999)

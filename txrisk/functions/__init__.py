@@ -3,8 +3,6 @@
 from txrisk.functions.scalars import (
     amount_log,
     is_returning,
-    parse_decimal,
-    parse_whole,
     stand_in_probability,
     to_hours,
     to_interval,
@@ -13,8 +11,6 @@ from txrisk.functions.scalars import (
 __all__ = [
     "amount_log",
     "is_returning",
-    "parse_decimal",
-    "parse_whole",
     "stand_in_probability",
     "to_hours",
     "to_interval",

@@ -38,28 +38,41 @@ def _compact(value) -> str:
     return "{" + ",".join(json.dumps(k, ensure_ascii=False) + ":" + _compact(v) for k, v in value.items()) + "}"
 
 
+def _no_constant(name: str):
+    raise ValueError(f"{name} is not JSON")
+
+
+def _storable(text: str) -> str:
+    """The text with each half of a broken surrogate pair replaced, which UTF-8 cannot hold."""
+    return text if text.isascii() else text.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
+
+
 def _as_text(value):
     if value is None:
         return None
-    if isinstance(value, str):
-        return str(value)
-    return _compact(value)
+    return _storable(str(value) if isinstance(value, str) else _compact(value))
 
 
 def records_of(body: str | None):
-    """The body's records as lists of (key, text) maps, or None when the body is not valid."""
+    """The body's records as lists of (key, text) maps, or None when the body is not valid.
+
+    NaN and Infinity are not JSON, and a body nested too deeply to read is not valid either.
+    """
     if body is None:
         return None
     try:
-        doc = json.loads(body, parse_float=_Number, parse_int=_Number, parse_constant=_Number)
-    except ValueError:
+        return _records(json.loads(body, parse_float=_Number, parse_int=_Number, parse_constant=_no_constant))
+    except (ValueError, RecursionError):
         return None
+
+
+def _records(doc):
     if not isinstance(doc, dict) or "records" not in doc:
         return None
     records = doc["records"]
     if not isinstance(records, list) or not all(isinstance(r, dict) for r in records):
         return None
-    return [{k: _as_text(v) for k, v in r.items()} for r in records]
+    return [{_storable(k): _as_text(v) for k, v in r.items()} for r in records]
 
 
 @pandas_udf(RECORDS_TYPE)

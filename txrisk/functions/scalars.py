@@ -31,17 +31,6 @@ def is_returning(prior_count: Column) -> Column:
     return (prior_count > 0).cast("int")
 
 
-def parse_decimal(text: Column, trim: bool = False) -> Column:
-    """The number a plain decimal string spells, else NULL."""
-    t = F.trim(text) if trim else text
-    return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
-
-
-def parse_whole(text: Column, sql_type: str) -> Column:
-    """The whole number a string spells, when it fits ``sql_type``, else NULL."""
-    return F.when(text.rlike(WHOLE_PATTERN), text.try_cast(sql_type))
-
-
 def stand_in_probability(amount: Column) -> Column:
     """A model-free probability from the amount: (min(max(floor(a), 0), 298) + 1) / 300.
 

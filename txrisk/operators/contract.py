@@ -31,7 +31,7 @@ def numeric_value(raw: Column) -> Column:
     """The number a record value spells: JSON numbers and numeric strings, true/false as 1/0."""
     t = F.trim(raw)
     return (
-        F.when(raw.isNull() | (t == ""), F.lit(None).cast("double"))
+        F.when(raw.isNull() | (raw == ""), F.lit(None).cast("double"))
         .when(raw == "true", F.lit(1.0))
         .when(raw == "false", F.lit(0.0))
         .when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
@@ -41,7 +41,7 @@ def numeric_value(raw: Column) -> Column:
 def numeric_bad(raw: Column) -> Column:
     """True when a non-empty value is not a number."""
     t = F.trim(raw)
-    ok = raw.isNull() | (t == "") | raw.isin("true", "false") | t.rlike(DECIMAL_PATTERN)
+    ok = raw.isNull() | (raw == "") | raw.isin("true", "false") | t.rlike(DECIMAL_PATTERN)
     return ~ok
 
 
@@ -121,7 +121,7 @@ def strict_categories(df: DataFrame, col: str, allowed: Sequence[str], on_error:
         "error", category_error(F.col(col), allowed)
     )
     if on_error == "raise":
-        bad = [r[0] for r in out.filter(F.col("error").isNotNull()).select(col).distinct().limit(100).collect()]
+        bad = [r[0] for r in out.filter(F.col("error").isNotNull()).select(col).distinct().collect()]
         if bad:
             raise ValueError(f"values outside the categories of {col}: {sorted(bad, key=lambda v: (v is None, v))}")
     elif on_error != "quarantine":

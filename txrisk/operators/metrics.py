@@ -6,6 +6,8 @@ bounded by the number of classes or of score buckets, never by the rows.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -156,15 +158,17 @@ def roc_auc(df: DataFrame, label: str, score: str) -> DataFrame:
 def roc_auc_approx(df: DataFrame, label: str, score: str, buckets: int = 1000) -> DataFrame:
     """AUC with scores grouped into quantile buckets, each bucket counted as a tie.
 
-    The error is at most Σ_b pos_b × neg_b / (2 P N); with balanced buckets
-    that is about 1 / (2 × buckets). A value repeated across a bucket is an
-    exact tie, so it costs nothing.
+    Every quantile value has a bucket of its own, so a score that many rows
+    share is an exact tie and costs nothing. The error is at most the sum of
+    pos_b × neg_b / (2 P N) over the buckets between them, none of which holds
+    much more than 1 / buckets of the rows.
     """
     valid = df.filter(_valid_score(F.col(score))).select(
         F.col(score).cast("double").alias("s"), F.col(label).cast("int").alias("y")
     )
     cuts = sorted(set(valid.approxQuantile("s", [i / buckets for i in range(1, buckets)], 1.0 / (4 * buckets))))
-    b = Bucketizer(splits=[float("-inf"), *cuts, float("inf")], inputCol="s", outputCol="b").transform(valid)
+    edges = sorted({e for c in cuts if math.isfinite(c) for e in (c, math.nextafter(c, math.inf))})
+    b = Bucketizer(splits=[float("-inf"), *edges, float("inf")], inputCol="s", outputCol="b").transform(valid)
     table = b.groupBy("b").agg(
         F.count_if(F.col("y") == 1).alias("pos"), F.count_if(F.col("y") == 0).alias("neg")
     )

@@ -5,16 +5,10 @@ i holds the account's rows j with ``step_j > step_i - h`` that come at or before
 i. That is neither SQL's ROWS nor its RANGE frame: it ends at the current row,
 not at the last peer of the current step.
 
-Two plans compute the same values (sums run in decimal, so even the bits
-agree):
-
-* ``window_features``: one window per account. Rows are numbered in order
-  and a RANGE frame runs over ``step * 2^32 + number``; its lower edge falls
-  between two steps. One wide shuffle, but an account is one task.
-* ``block_features``: rows are cut into *blocks*
-  ``(account, step, *order[:-1], order[-1] >> block_bits)``, the account held
-  as a NULL flag and a value so that every key joins by plain equality. A
-  block never holds more than ``2 ** block_bits`` ordering values.
+Rows are cut into *blocks* ``(account, step, *order[:-1], order[-1] >>
+block_bits)``, the account held as a NULL flag and a value so that every key
+joins by plain equality. A block never holds more than ``2 ** block_bits``
+ordering values, so the work grows with the rows, whatever an account's size.
 
   1. ``blocks``: one narrow row per block with its row count and the count,
      sum and max of its non-null amounts (partially aggregated before the
@@ -27,9 +21,6 @@ agree):
   3. Rows take running totals inside their block (one wide shuffle) and join
      their block's context on the block key, which their partitioning
      already satisfies, so the wide side is not shuffled again.
-
-``trailing_features`` counts rows per account once and sends accounts above
-``spec.hot_rows`` to the block plan and all others to the window plan.
 """
 
 from __future__ import annotations
@@ -41,13 +32,13 @@ from txrisk.functions.scalars import amount_log, is_returning
 from txrisk.spec import DEFAULT_SPEC, FeatureSpec
 
 _BLOCK = "_blk"
-_EXACT = "_amt_exact"
+_EXACT, _LARGE = "_amt_exact", "_amt_large"
 # The account as two never-null columns, so keys join by plain equality and
 # a NULL account is still one account.
 _ANULL, _AVAL = "_acct_null", "_acct"
 _PERIOD, _HALO = "_period", "_halo"
 # Sums run in decimal, which is exact and so independent of the order rows
-# meet in; amounts of 1e18 or more do not fit and count as missing in sums.
+# meet in; the amounts that do not fit, from 1e18 on, are summed apart as doubles.
 EXACT_TYPE = "decimal(28,10)"
 
 
@@ -72,12 +63,14 @@ def _frame_columns(spec: FeatureSpec, by_step) -> list[Column]:
             cols += [
                 F.coalesce(F.sum("_b_cnt").over(frame), F.lit(0)).alias(f"_p_cnt_{h}"),
                 F.sum("_b_sum").over(frame).alias(f"_p_sum_{h}"),
+                F.sum("_b_large").over(frame).alias(f"_p_large_{h}"),
                 F.max("_b_max").over(frame).alias(f"_p_max_{h}"),
             ]
         else:
             cols += [
                 F.lit(0).cast("bigint").alias(f"_p_cnt_{h}"),
                 F.lit(None).cast(EXACT_TYPE).alias(f"_p_sum_{h}"),
+                F.lit(None).cast("double").alias(f"_p_large_{h}"),
                 F.lit(None).cast("double").alias(f"_p_max_{h}"),
             ]
     return cols
@@ -88,6 +81,7 @@ def _blocks(rows: DataFrame, spec: FeatureSpec, keys: list[str]) -> DataFrame:
         F.count(F.lit(1)).alias("_b_rows"),
         F.count(spec.amount).alias("_b_cnt"),
         F.sum(_EXACT).alias("_b_sum"),
+        F.sum(_LARGE).alias("_b_large"),
         F.max(spec.amount).alias("_b_max"),
     )
 
@@ -120,6 +114,7 @@ def block_context(rows: DataFrame, spec: FeatureSpec) -> DataFrame:
         F.coalesce(F.sum("_b_rows").over(in_step), F.lit(0)).alias("_q_rows"),
         F.coalesce(F.sum("_b_cnt").over(in_step), F.lit(0)).alias("_q_cnt"),
         F.sum("_b_sum").over(in_step).alias("_q_sum"),
+        F.sum("_b_large").over(in_step).alias("_q_large"),
         F.max("_b_max").over(in_step).alias("_q_max"),
         *_frame_columns(spec, by_step),
     ]
@@ -174,6 +169,7 @@ def _period_context(rows: DataFrame, spec: FeatureSpec) -> DataFrame:
         "_b_rows",
         "_b_cnt",
         "_b_sum",
+        "_b_large",
         "_b_max",
         F.coalesce(F.sum(F.when(mine, F.col("_b_rows"))).over(before), F.lit(0)).alias("_w_rows"),
         F.max(F.when(mine, F.col(step))).over(before).alias("_w_step"),
@@ -183,10 +179,11 @@ def _period_context(rows: DataFrame, spec: FeatureSpec) -> DataFrame:
 
     in_step = Window.partitionBy(*acct, _PERIOD, step).orderBy(*coarse).rowsBetween(Window.unboundedPreceding, -1)
     with_step = framed.select(
-        *[c for c in framed.columns if c not in ("_b_cnt", "_b_sum", "_b_max", _HALO)],
+        *[c for c in framed.columns if c not in ("_b_cnt", "_b_sum", "_b_large", "_b_max", _HALO)],
         F.coalesce(F.sum("_b_rows").over(in_step), F.lit(0)).alias("_q_rows"),
         F.coalesce(F.sum("_b_cnt").over(in_step), F.lit(0)).alias("_q_cnt"),
         F.sum("_b_sum").over(in_step).alias("_q_sum"),
+        F.sum("_b_large").over(in_step).alias("_q_large"),
         F.max("_b_max").over(in_step).alias("_q_max"),
     )
     j = with_step.join(offsets, [*acct, _PERIOD], "inner")
@@ -198,8 +195,9 @@ def _period_context(rows: DataFrame, spec: FeatureSpec) -> DataFrame:
         "_q_rows",
         "_q_cnt",
         "_q_sum",
+        "_q_large",
         "_q_max",
-        *[c for h in _widths(spec) for c in (f"_p_cnt_{h}", f"_p_sum_{h}", f"_p_max_{h}")],
+        *[c for h in _widths(spec) for c in (f"_p_cnt_{h}", f"_p_sum_{h}", f"_p_large_{h}", f"_p_max_{h}")],
     )
 
 
@@ -210,12 +208,6 @@ def account_history(df: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> DataFram
     )
 
 
-# Accounts with more rows than this above the limit go through the block plan.
-MAX_HOT_ACCOUNTS = 100_000
-_SEQ, _KEY = "_seq", "_k"
-_STEP_SHIFT = 1 << 32
-
-
 def trailing_features(df: DataFrame, spec: FeatureSpec = DEFAULT_SPEC, history: DataFrame | None = None) -> DataFrame:
     """All input rows and columns plus the trailing-window, recency and history features.
 
@@ -224,94 +216,10 @@ def trailing_features(df: DataFrame, spec: FeatureSpec = DEFAULT_SPEC, history:
     ``tx_count_so_far`` and ``is_returning_user`` (s and l being the short
     and long widths). The amount column should already have NaN as NULL.
 
-    Accounts with more than ``spec.hot_rows`` rows, found by one per-account
-    count, use the block plan; all others use one window per account, which
-    is one wide shuffle and no narrow tables. With ``hot_rows`` unset every
-    account uses the block plan. ``history``, from ``account_history`` over
-    the rows before the earliest step of ``df``, supplies prior counts and
-    recency for accounts whose earlier rows are not in ``df``.
-    """
-    if spec.hot_rows is None:
-        return block_features(df, spec, history)
-    if spec.hot_rows >= _STEP_SHIFT // 2:
-        raise ValueError("hot_rows must stay below 2^31 so row numbers fit beside the step")
-    acct = spec.account
-    counts = df.groupBy(acct).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > spec.hot_rows)
-    hot = counts.select(acct).limit(MAX_HOT_ACCOUNTS + 1).collect()
-    if len(hot) > MAX_HOT_ACCOUNTS:
-        return block_features(df, spec, history)
-    if not hot:
-        return window_features(df, spec, history)
-    spark = df.sparkSession
-    hot_type = df.schema[acct].dataType.simpleString()
-    hot_df = F.broadcast(spark.createDataFrame([(r[0],) for r in hot], f"_hot {hot_type}"))
-    is_hot = df[acct].eqNullSafe(hot_df["_hot"])
-    hot_rows = df.join(hot_df, is_hot, "left_semi")
-    other = df.join(hot_df, is_hot, "left_anti")
-    return block_features(hot_rows, spec, history).unionByName(window_features(other, spec, history))
-
-
-def window_features(df: DataFrame, spec: FeatureSpec = DEFAULT_SPEC, history: DataFrame | None = None) -> DataFrame:
-    """The features with one window per account; for accounts of bounded size.
-
-    Rows are numbered within the account in (step, order); ordering by
-    ``step * 2^32 + number`` makes every key unique, and a RANGE frame whose
-    lower edge falls between two steps holds exactly the rows of the last h
-    steps up to and including the current row. Both windows share one
-    exchange; history, one row per account, joins on the same keys.
+    ``history``, from ``account_history`` over the rows before the earliest
+    step of ``df``, supplies prior counts and recency for accounts whose earlier
+    rows are not in ``df``.
     """
-    step, amt, acct = spec.step, spec.amount, spec.account
-    base_cols = df.columns
-    pair = [_ANULL, _AVAL]
-    carried = [c for c in base_cols if c != acct]
-    rows = _account_keys(df, acct).drop(acct).withColumn(_EXACT, F.col(amt).try_cast(EXACT_TYPE))
-    numbered = rows.withColumn(_SEQ, F.row_number().over(Window.partitionBy(*pair).orderBy(step, *spec.order)))
-    keyed = numbered.withColumn(_KEY, F.col(step).cast("bigint") * F.lit(_STEP_SHIFT) + F.col(_SEQ))
-    by_key = Window.partitionBy(*pair).orderBy(_KEY)
-
-    def frame(h: int):
-        return by_key.rangeBetween(-((h - 1) * _STEP_SHIFT + _STEP_SHIFT // 2), 0)
-
-    s, l = spec.short_hours, spec.long_hours
-    windowed = keyed.select(
-        *carried,
-        *pair,
-        _SEQ,
-        F.lag(step).over(by_key).alias("_prev"),
-        F.count(amt).over(frame(s)).alias("_c_s"),
-        F.count(amt).over(frame(l)).alias("_c_l"),
-        F.sum(_EXACT).over(frame(s)).alias("_s_s"),
-        F.sum(_EXACT).over(frame(l)).alias("_s_l"),
-        F.max(amt).over(frame(s)).alias("_m_s"),
-    )
-    if history is not None:
-        windowed = windowed.join(history, pair, "left")
-    else:
-        windowed = windowed.withColumn("_h_rows", F.lit(None).cast("bigint")).withColumn(
-            "_h_step", F.lit(None).cast("int")
-        )
-    so_far = (F.col(_SEQ) - 1 + F.coalesce(F.col("_h_rows"), F.lit(0))).cast("int")
-    previous = F.coalesce(F.col("_prev"), F.col("_h_step"))
-    since = F.when(so_far == 0, F.lit(-1.0)).otherwise((F.col(step) - previous).cast("double"))
-    account = F.when(~F.col(_ANULL), F.col(_AVAL)).alias(acct)
-    return windowed.select(
-        *[account if c == acct else F.col(c) for c in base_cols],
-        amount_log(F.col(amt)).alias("amount_log"),
-        F.col("_c_s").alias(f"tx_count_{s}h"),
-        F.col("_c_l").alias(f"tx_count_{l}h"),
-        F.when(F.col("_c_s") > 0, F.col("_s_s").cast("double") / F.col("_c_s").cast("double")).alias(
-            f"tx_avg_amt_{s}h"
-        ),
-        F.col("_s_l").cast("double").alias(f"tx_sum_amt_{l}h"),
-        F.col("_m_s").alias(f"tx_max_amt_{s}h"),
-        since.alias("hours_since_last_tx"),
-        so_far.alias("tx_count_so_far"),
-        is_returning(so_far).alias("is_returning_user"),
-    )
-
-
-def block_features(df: DataFrame, spec: FeatureSpec = DEFAULT_SPEC, history: DataFrame | None = None) -> DataFrame:
-    """The features with the block plan, whatever the size of an account."""
     step, amt = spec.step, spec.amount
     order = list(spec.order)
     coarse = order[:-1] + [_BLOCK]
@@ -320,9 +228,9 @@ def block_features(df: DataFrame, spec: FeatureSpec = DEFAULT_SPEC, history: Dat
     # The account travels as its key pair only and is rebuilt after the join.
     rows = _account_keys(df, spec.account).drop(spec.account)
     carried = [c for c in base_cols if c != spec.account]
-    rows = rows.withColumn(_BLOCK, F.shiftright(F.col(order[-1]).cast("bigint"), spec.block_bits)).withColumn(
-        _EXACT, F.col(amt).try_cast(EXACT_TYPE)
-    )
+    rows = rows.withColumn(_BLOCK, F.shiftright(F.col(order[-1]).cast("bigint"), spec.block_bits))
+    rows = rows.withColumn(_EXACT, F.col(amt).try_cast(EXACT_TYPE))
+    rows = rows.withColumn(_LARGE, F.when(F.col(_EXACT).isNull(), F.col(amt).cast("double")))
 
     ctx = block_context(rows, spec)
     if history is not None:
@@ -340,6 +248,7 @@ def block_features(df: DataFrame, spec: FeatureSpec = DEFAULT_SPEC, history: Dat
         *[k for k in keys if k not in carried],
         F.count(amt).over(running).alias("_r_cnt"),
         F.sum(_EXACT).over(running).alias("_r_sum"),
+        F.sum(_LARGE).over(running).alias("_r_large"),
         F.max(amt).over(running).alias("_r_max"),
         F.row_number().over(ranked).alias("_r_n"),
     )
@@ -351,7 +260,8 @@ def block_features(df: DataFrame, spec: FeatureSpec = DEFAULT_SPEC, history: Dat
         return F.col(f"_p_cnt_{h}") + F.col("_q_cnt") + F.col("_r_cnt")
 
     def sum_h(h: int) -> Column:
-        return _add(_add(F.col(f"_p_sum_{h}"), F.col("_q_sum")), F.col("_r_sum")).cast("double")
+        exact = _add(_add(F.col(f"_p_sum_{h}"), F.col("_q_sum")), F.col("_r_sum")).cast("double")
+        return _add(exact, _add(_add(F.col(f"_p_large_{h}"), F.col("_q_large")), F.col("_r_large")))
 
     def max_h(h: int) -> Column:
         return F.greatest(F.col(f"_p_max_{h}"), F.col("_q_max"), F.col("_r_max"))
@@ -377,7 +287,3 @@ def block_features(df: DataFrame, spec: FeatureSpec = DEFAULT_SPEC, history: Dat
         is_returning(so_far).alias("is_returning_user"),
     )
 
-
-def account_order(df: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
-    """Rows sorted by account, step and the tie columns: the order the windows see."""
-    return df.orderBy(spec.account, spec.step, *spec.order)

@@ -38,8 +38,8 @@ def category_vocabulary(spark: SparkSession, root: str) -> DataFrame:
 def inferred_categories(spark: SparkSession, root: str) -> DataFrame:
     """Types coded by the categories found in the data; a NULL type gets a NULL code."""
     tx = transactions(spark, root)
-    vocab = type_vocabulary(spark, root)
-    return tx.select("tx_id", "type", C.category_code(F.col("type"), vocab).alias("type_code"))
+    codes = global_position(tx.select("type").dropna().distinct(), ["type"], name="code")
+    return tx.join(codes, "type", "left").select("tx_id", "type", F.col("code").cast("int").alias("type_code"))
 
 
 def _strict(spark: SparkSession, root: str, on_error: str) -> DataFrame:

@@ -12,6 +12,7 @@ from txrisk.sources.csv_export import (
     rejected_lines,
     scanned_lines,
     transactions_from_csv,
+    widest_header,
 )
 from txrisk.spec import FeatureSpec
 
@@ -35,7 +36,8 @@ def csv_rejects_by_file(spark: SparkSession, root: str) -> DataFrame:
     per_file = parsed.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("lines"), F.count_if(F.col("reason").isNull()).alias("parsed")
     )
-    heads = headers(physical_lines(spark, root)).select("file_name", "missing_columns")
+    lines = physical_lines(spark, root)
+    heads = headers(lines, widest_header(lines)).select("file_name", "missing_columns")
     out = heads.join(per_file, "file_name", "full")
     lines = F.coalesce(F.col("lines"), F.lit(0))
     parsed_n = F.coalesce(F.col("parsed"), F.lit(0))

@@ -5,8 +5,9 @@ reordered columns would be misread. Here each line is tokenized with
 ``from_csv`` into a wide row of strings, with a sentinel field appended: the
 sentinel's position gives the line's field count, and a line truncated inside
 a quote swallows the sentinel and is rejected. Each file's header maps names
-to positions; the header table has one row per file and is broadcast, so a
-file holding a large share of all lines never lands in one task.
+to positions. The widest header sets how many fields are parsed. The header
+table has one row per file; adaptive execution broadcasts it or splits the lines
+of a very large file.
 """
 
 from __future__ import annotations
@@ -21,15 +22,11 @@ from txrisk.sources.tables import read_table, table_path
 REQUIRED = ("step", "type", "amount", "nameOrig", "isFraud")
 # Field text that means a missing value.
 NULL_TOKENS = ("", "NA", "NaN", "null", "N/A", "NULL", "nan")
-# Lines with more fields than this are rejected.
-MAX_FIELDS = 63
-# Headers of more files than this are joined without broadcasting.
-BROADCAST_FILES = 200_000
 _SENTINEL = "\u0000\u0001end-of-line"
 _BOM = "﻿"
 
 
-def tokenize(df: DataFrame, line: str, out: str, width: int = MAX_FIELDS) -> DataFrame:
+def tokenize(df: DataFrame, line: str, out: str, width: int) -> DataFrame:
     """Adds ``out``: the fields of column ``line`` as an array, NULL when it does not tokenize cleanly.
 
     The parse, the wide array and the cut are separate projections, so the
@@ -58,12 +55,18 @@ def physical_lines(spark: SparkSession, root: str) -> DataFrame:
     return distinct_lines(read_table(spark, root, "ledger_csv"))
 
 
-def headers(lines: DataFrame) -> DataFrame:
+def widest_header(lines: DataFrame) -> int:
+    """An upper bound of any header's field count: one more than its commas."""
+    commas = F.char_length("line") - F.char_length(F.replace("line", F.lit(","), F.lit("")))
+    return (lines.filter(F.col("line_no") == 1).agg(F.max(commas)).first()[0] or 0) + 1
+
+
+def headers(lines: DataFrame, width: int) -> DataFrame:
     """Per file: header names, a leading byte-order mark removed."""
     first = lines.filter(F.col("line_no") == 1).select(
         "file_name", F.regexp_replace("line", "^" + _BOM, "").alias("header")
     )
-    head = tokenize(first, "header", "names").select("file_name", "names")
+    head = tokenize(first, "header", "names", width).select("file_name", "names")
     missing = F.filter(
         F.array(*[F.lit(c) for c in REQUIRED]), lambda c: ~F.coalesce(F.array_contains(F.col("names"), c), F.lit(False))
     )
@@ -75,11 +78,10 @@ def _field(fields: Column, names: Column, name: str) -> Column:
     return F.when(pos > 0, F.try_element_at(fields, pos.cast("int")))
 
 
-def parse_lines(lines: DataFrame, heads: DataFrame, broadcast_heads: bool = True) -> DataFrame:
+def parse_lines(lines: DataFrame, heads: DataFrame, width: int) -> DataFrame:
     """Every data line with its typed values and a reject reason (NULL when it parses)."""
-    data = tokenize(lines.filter((F.col("line_no") > 1) & (F.col("line") != "")), "line", "_fields")
-    h = F.broadcast(heads) if broadcast_heads else heads
-    j = data.join(h, "file_name", "left")
+    data = tokenize(lines.filter((F.col("line_no") > 1) & (F.col("line") != "")), "line", "_fields", width)
+    j = data.join(heads, "file_name", "left")
     names = F.col("names")
     raw = {c: _field(F.col("_fields"), names, c) for c in REQUIRED}
 
@@ -118,8 +120,8 @@ def scanned_lines(spark: SparkSession, root: str) -> DataFrame:
 
     def build() -> DataFrame:
         lines = physical_lines(spark, root)
-        heads = headers(lines)
-        return parse_lines(lines, heads, broadcast_heads=heads.count() <= BROADCAST_FILES)
+        width = widest_header(lines)
+        return parse_lines(lines, headers(lines, width), width)
 
     return materialize(spark, build, "ledger_csv_parsed", [table_path(root, "ledger_csv")])
 
