@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from txrisk.plans import features as P
-from txrisk.sources.feature_table import FeatureTable
+from txrisk.sources.feature_table import read_features
 from txrisk.sources.ledger import transactions
 
 
@@ -26,15 +26,15 @@ def test_later_steps_do_not_change_the_range(spark, sf001):
     assert _rows(a) == _rows(b)
 
 
-def test_upsert_twice_keeps_one_row_per_transaction(spark, sf001, tmp_path):
-    table = FeatureTable(spark, str(tmp_path / "features"))
-    tx = transactions(spark, sf001)
-    first = P.features_for_steps(tx, 600, 650).select(*P.INCREMENTAL_COLUMNS)
-    table.upsert_range(first, 600, 650)
-    table.upsert_range(first, 600, 650)
-    second = P.features_for_steps(tx, 640, 700).select(*P.INCREMENTAL_COLUMNS)
-    table.upsert_range(second, 640, 700)
-    got = table.read()
-    assert got.count() == got.select("tx_id").distinct().count()
-    want = P.temporal_features(spark, sf001).filter(F.col("step").between(600, 700))
-    assert _rows(got) == _rows(want)
+def test_landings_stay_in_one_table(spark, sf001, tmp_path):
+    root = str(tmp_path / "root")
+    ledger = spark.read.parquet(f"{sf001}/transfers.parquet")
+    ledger.filter("step <= 650").write.parquet(f"{root}/transfers.parquet")
+    P.temporal_features_incremental(spark, root, 600, 650)
+    P.temporal_features_incremental(spark, root, 600, 650)
+    ledger.filter("step > 650").write.mode("append").parquet(f"{root}/transfers.parquet")
+    landed = P.temporal_features_incremental(spark, root, 640, 700)
+    want = P.temporal_features(spark, sf001)
+    assert _rows(landed) == _rows(want.filter(F.col("step").between(640, 700)))
+    table = read_features(spark, P.feature_table_path(spark, root))
+    assert _rows(table) == _rows(want.filter(F.col("step").between(600, 700)))

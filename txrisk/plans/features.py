@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk.functions.scalars import amount_log, to_hours, to_interval
 from txrisk.operators.temporal import account_history, trailing_features
-from txrisk.session import fingerprint, work_dir
-from txrisk.sources.feature_table import FeatureTable
+from txrisk.session import work_dir
+from txrisk.sources.feature_table import read_features, upsert_steps
 from txrisk.sources.ledger import deduped_transfers, transactions
-from txrisk.sources.tables import table_path
 from txrisk.spec import DEFAULT_SPEC
 
 
@@ -106,19 +107,19 @@ def features_for_steps(tx: DataFrame, first_step: int, last_step: int, spec=DEFA
     return feats.filter(F.col(spec.step).between(first_step, last_step))
 
 
-def feature_table(spark: SparkSession, root: str) -> FeatureTable:
-    key = fingerprint(spark, [table_path(root, "transfers")])
-    return FeatureTable(spark, f"{work_dir(spark)}/feature-tables/temporal-{key}")
+def feature_table_path(spark: SparkSession, root: str) -> str:
+    """Where the features of the ledger below ``root`` are kept, however much it grows."""
+    return f"{work_dir(spark)}/feature-tables/temporal-{hashlib.sha1(root.encode()).hexdigest()[:16]}"
 
 
 def temporal_features_incremental(
     spark: SparkSession, root: str, first_step: int = 720, last_step: int = 743
 ) -> DataFrame:
-    """Compute features for newly arrived hours only and upsert them into the feature table by tx_id."""
+    """Compute features for newly arrived hours only and upsert them into the feature table."""
+    path = feature_table_path(spark, root)
     rows = features_for_steps(transactions(spark, root), first_step, last_step).select(*INCREMENTAL_COLUMNS)
-    table = feature_table(spark, root)
-    table.upsert_range(rows, first_step, last_step)
-    return table.read().filter(F.col("step").between(first_step, last_step)).select(*INCREMENTAL_COLUMNS)
+    upsert_steps(rows, path)
+    return read_features(spark, path).filter(F.col("step").between(first_step, last_step)).select(*INCREMENTAL_COLUMNS)
 
 
 def dedupe_transfers(spark: SparkSession, root: str) -> DataFrame:

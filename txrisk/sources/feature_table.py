@@ -1,84 +1,24 @@
-"""A feature table kept as step-range segments, upserted by range without rewriting.
+"""A feature table that later hours are added to and recomputed hours replace.
 
-Each upsert writes the rows of a step range to a fresh segment folder and
-then a version marker listing, for every live segment, the step ranges it
-still owns: the new range is taken away from older segments. Reading the
-newest version unions the segments, each filtered to its own ranges (the
-filter reaches the Parquet scan). A transaction has one step, so each
-tx_id is owned by exactly one segment and re-running a range replaces its
-rows. Nothing is deleted or overwritten.
+Writes only append. Every row carries when it was written, and readers take, per
+step, the rows of its newest write; a step is always written whole.
 """
 
 from __future__ import annotations
 
-import json
-import uuid
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txrisk.session import _jfs, list_children
-
-
-def _subtract(ranges: list[list[int]], lo: int, hi: int) -> list[list[int]]:
-    out = []
-    for a, b in ranges:
-        if b < lo or a > hi:
-            out.append([a, b])
-            continue
-        if a < lo:
-            out.append([a, lo - 1])
-        if b > hi:
-            out.append([hi + 1, b])
-    return out
-
-
-class FeatureTable:
-    def __init__(self, spark: SparkSession, path: str, step: str = "step"):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.step = step
+WRITTEN = "written_at"
 
-    def _versions(self) -> list[str]:
-        return [c for c in list_children(self.spark, f"{self.path}/_versions") if c.endswith(".json")]
 
-    def segments(self) -> list[dict]:
-        versions = self._versions()
-        if not versions:
-            return []
-        fs, p = _jfs(self.spark, f"{self.path}/_versions/{max(versions)}")
-        stream = fs.open(p)
-        try:
-            jvm = self.spark.sparkContext._jvm
-            text = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8")).readLine()
-        finally:
-            stream.close()
-        return json.loads(text)
+def upsert_steps(rows: DataFrame, path: str) -> None:
+    """Add whole steps to the table at ``path``, in place of earlier writes of the same steps."""
+    rows.withColumn(WRITTEN, F.current_timestamp()).write.mode("append").parquet(path)
 
-    def upsert_range(self, rows: DataFrame, lo: int, hi: int) -> None:
-        """Replace the table's rows of steps [lo, hi] with ``rows`` (which must lie in that range)."""
-        live = []
-        for seg in self.segments():
-            ranges = _subtract(seg["ranges"], lo, hi)
-            if ranges:
-                live.append({"folder": seg["folder"], "ranges": ranges})
-        folder = f"{self.path}/segment-{uuid.uuid4().hex[:12]}"
-        rows.filter(F.col(self.step).between(lo, hi)).write.mode("errorifexists").parquet(folder)
-        live.append({"folder": folder, "ranges": [[lo, hi]]})
-        number = len(self._versions())
-        fs, p = _jfs(self.spark, f"{self.path}/_versions/{number:012d}-{uuid.uuid4().hex[:8]}.json")
-        out = fs.create(p, False)
-        try:
-            out.write(bytearray(json.dumps(live).encode()))
-        finally:
-            out.close()
 
-    def read(self) -> DataFrame | None:
-        parts = []
-        for seg in self.segments():
-            cond = reduce(lambda a, b: a | b, [F.col(self.step).between(a, b) for a, b in seg["ranges"]])
-            parts.append(self.spark.read.parquet(seg["folder"]).filter(cond))
-        if not parts:
-            return None
-        return reduce(lambda a, b: a.unionByName(b), parts)
+def read_features(spark: SparkSession, path: str, step: str = "step") -> DataFrame:
+    """The newest rows of every step."""
+    table = spark.read.parquet(path)
+    newest = table.groupBy(step).agg(F.max(WRITTEN).alias(WRITTEN))
+    return table.join(newest, [step, WRITTEN]).drop(WRITTEN)
