@@ -75,6 +75,12 @@ def test_near_copies(spark):
     assert fingerprint("") == 0
 
 
+def test_different_texts_that_share_an_id_all_stay(spark):
+    rows = [(1, "one text of its own"), (1, "and quite another one here"), (None, "no id at all for this"), (None, "nor for that other line"), (2, "one text of its own"), (1, "one text of its own")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(map(str, map(tuple, one_of_each(docs).collect()))) == sorted(map(str, rows[:4]))
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(60)] + [(100, i) for i in range(101, 200)] + [(300, 300)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}

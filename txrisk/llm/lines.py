@@ -7,7 +7,7 @@ threshold have their distinct sites counted exactly.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.llm.frames import saved, text_or_empty
@@ -20,6 +20,11 @@ LEAST_LEFT = 0.5
 SKETCH_BITS, ERRORS = 10, 4
 
 
+def _line_hash(line: Column) -> Column:
+    """Hash of a line without the ASCII white space around it."""
+    return F.xxhash64(F.trim(line, F.lit(" \t\r\v\f")))
+
+
 def boilerplate_lines(lines: DataFrame, sites: int = MOST_SITES) -> DataFrame:
     """The hashes of the lines (``line``, ``site``) that stand on at least ``sites`` distinct sites."""
     spread = lines.groupBy("line").agg(F.count("*").alias("n"), F.hll_sketch_agg("site", F.lit(SKETCH_BITS)).alias("sketch"))
@@ -42,7 +47,7 @@ def remove_boilerplate(docs: DataFrame, sites: int = MOST_SITES, text_col: str =
     page, which document deduplication handles, and keeps all its lines. With ``removed_col`` the number of removed lines is added.
     """
     text = text_or_empty(text_col)
-    hashes = F.transform(F.split(text, "\n"), lambda x: F.when(F.regexp_like(x, F.lit(r"\S")), F.xxhash64(F.trim(x))))
+    hashes = F.transform(F.split(text, "\n"), lambda x: F.when(F.regexp_like(x, F.lit(r"\S")), _line_hash(x)))
     own = docs.select(F.xxhash64(text, F.lit("lines")).alias("_key"), F.coalesce(F.col(site_col).cast("string"), F.lit("")).alias("site"), F.explode(F.array_distinct(hashes)).alias("line")).where("line IS NOT NULL")
     own = saved(own, "lines")
     common = saved(boilerplate_lines(own.select("line", "site"), sites), "boilerplate")
@@ -50,7 +55,7 @@ def remove_boilerplate(docs: DataFrame, sites: int = MOST_SITES, text_col: str =
     rows = docs.withColumn("_key", F.xxhash64(text, F.lit("lines"))).join(hit, "_key", "left")
     lines = F.split(F.col(text_col), "\n")
     # A text that is mostly common lines is itself a copy, not a page with boilerplate.
-    stays = lambda x: ~F.coalesce(F.array_contains("_common", F.xxhash64(F.trim(x))), F.lit(False))
+    stays = lambda x: ~F.coalesce(F.array_contains("_common", _line_hash(x)), F.lit(False))
     kept = F.filter(lines, stays)
     rows = rows.withColumn("_kept", F.when(F.col("_common").isNotNull(), kept))
     changed = F.coalesce(F.char_length(F.array_join("_kept", "\n")) >= LEAST_LEFT * F.char_length(text), F.lit(False))

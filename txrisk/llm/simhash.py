@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.llm.components import connected_components
-from txrisk.llm.frames import map_texts, saved
+from txrisk.llm.frames import map_texts, saved, text_or_empty
 
 SEGMENTS, SEGMENT_BITS, COUNT_BITS = 16, 4, 3
 #: Hashes whose bits are counted at a time.
@@ -99,11 +99,13 @@ def near_duplicates_digest(docs: DataFrame) -> DataFrame:
 
 
 def one_of_each(docs: DataFrame) -> DataFrame:
-    """The documents without near copies: of each component the one with the smallest id stays.
+    """The documents without near copies: of each component the row with the smallest id stays.
 
-    Of several rows with that id, all with its fingerprint's text stay equal, so
-    one of them is kept.
+    Rows are told apart by id and text, so different texts that share an id, or
+    have none, count as documents of their own; null ids come last. Of fully
+    repeated rows one is kept.
     """
-    keep = near_duplicates(docs).where("doc_id <=> component_id").select(F.col("doc_id").alias("_keep")).distinct()
-    kept = docs.join(keep, F.col("doc_id").eqNullSafe(F.col("_keep")), "left_semi")
-    return kept.dropDuplicates(["doc_id"])
+    own = F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("id"), F.xxhash64(text_or_empty("text")).alias("text"))
+    rows = docs.withColumn("_row", own)
+    keep = near_duplicates(rows, "_row").where("_row = component_id").select("_row").distinct()
+    return rows.join(keep, "_row", "left_semi").dropDuplicates(["_row"]).select(docs.columns)
