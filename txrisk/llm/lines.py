@@ -14,8 +14,6 @@ from txrisk.llm.frames import saved, text_or_empty
 
 #: A line on at least so many sites is boilerplate.
 MOST_SITES = 10
-#: Share of a text's characters that must stay for its lines to be removed.
-LEAST_LEFT = 0.5
 #: log2 of a sketch's registers, and the standard errors around the threshold within which counts are made exact.
 SKETCH_BITS, ERRORS = 10, 4
 
@@ -43,8 +41,9 @@ def remove_boilerplate(docs: DataFrame, sites: int = MOST_SITES, text_col: str =
 
     Lines end at line feeds and are compared without surrounding white space;
     blank lines always stay. A null site counts as one site, a null text stays
-    null. A text of which less than ``LEAST_LEFT`` would stay is a copy of a whole
-    page, which document deduplication handles, and keeps all its lines. With ``removed_col`` the number of removed lines is added.
+    null. A text that holds nothing but boilerplate is a copy of a whole page,
+    which document deduplication handles, and keeps all its lines. With
+    ``removed_col`` the number of removed lines is added.
     """
     text = text_or_empty(text_col)
     hashes = F.transform(F.split(text, "\n"), lambda x: F.when(F.regexp_like(x, F.lit(r"\S")), _line_hash(x)))
@@ -54,11 +53,10 @@ def remove_boilerplate(docs: DataFrame, sites: int = MOST_SITES, text_col: str =
     hit = own.select("_key", "line").distinct().join(common, "line").groupBy("_key").agg(F.collect_set("line").alias("_common"))
     rows = docs.withColumn("_key", F.xxhash64(text, F.lit("lines"))).join(hit, "_key", "left")
     lines = F.split(F.col(text_col), "\n")
-    # A text that is mostly common lines is itself a copy, not a page with boilerplate.
     stays = lambda x: ~F.coalesce(F.array_contains("_common", _line_hash(x)), F.lit(False))
     kept = F.filter(lines, stays)
     rows = rows.withColumn("_kept", F.when(F.col("_common").isNotNull(), kept))
-    changed = F.coalesce(F.char_length(F.array_join("_kept", "\n")) >= LEAST_LEFT * F.char_length(text), F.lit(False))
+    changed = F.coalesce(F.exists("_kept", lambda x: F.regexp_like(x, F.lit(r"\S"))), F.lit(False))
     removed = F.when(changed, F.size(lines) - F.size("_kept")).otherwise(0).cast("long")
     columns = [F.when(changed, F.array_join("_kept", "\n")).otherwise(F.col(c)).alias(c) if c == text_col else F.col(c) for c in docs.columns]
     return rows.select(*columns, *([removed.alias(removed_col)] if removed_col else []))
