@@ -51,5 +51,22 @@ def test_without_repeats(spark, monkeypatch, length):
     assert got == sorted(plain(rows, length), key=str)
 
 
+def test_passage_in_very_many_texts_does_not_meet_in_one_task(spark, monkeypatch):
+    compare, most = repeats.repeated_windows, 4000
+
+    def bounded(group, length):
+        assert len(group) <= most, "all suffixes of a seed in one task"
+        return compare(group, length)
+
+    monkeypatch.setattr(repeats, "repeated_windows", bounded)
+    rng = random.Random(16)
+    make = lambda n: "".join(rng.choices("abcdefghij", k=n))
+    passage, rare = make(45), make(40)
+    rows = [(i, make(rng.randint(0, 20)) + passage[rng.randint(0, 3) :] + make(rng.randint(0, 20))) for i in range(most + 500)]
+    rows += [(9000 + i, make(9) + rare + make(9)) for i in range(3)] + [(9100, passage * 3), (9101, passage[:19])]
+    got = sorted(tuple(r)[:5] for r in without_repeats(spark.createDataFrame(rows, "doc_id long, text string"), length=20).collect())
+    assert got == sorted(plain(rows, 20))
+
+
 def test_empty_table(spark):
     assert without_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0

@@ -6,6 +6,10 @@ given length holds one and equal strings hold it at the same place. Tasks sort
 the suffixes of their own texts into runs, exchange them front-coded (each as the
 length of the prefix it shares with the one before, and the rest), and merge them
 with loser trees that start every comparison behind the prefix known to be equal.
+
+Suffixes are dealt out by the hash of the bytes behind their anchor, the seed. Where
+very many share one, as in a licence that a third of all texts hold, Spark counts the
+strings around them instead, so that no task has to hold them all.
 """
 
 from __future__ import annotations
@@ -27,6 +31,8 @@ LENGTH = 400
 #: Bytes of a run's texts, and of text whose suffixes meet in one merge.
 RUN_BYTES, PART_BYTES = 4 << 20, 8 << 20
 ORDER_BITS = 30
+#: Most suffixes of one seed that meet in a merge, and rows of strings to be counted that a task holds at a time.
+MOST_TOGETHER, WINDOW_ROWS = 4000, 100_000
 
 
 def anchors(data: bytes, length: int) -> list[tuple[int, int, int]]:
@@ -157,49 +163,63 @@ def repeated_windows(group: list[tuple], length: int) -> Iterator[tuple]:
                 open_ = None
 
 
-def _runs(texts: DataFrame, length: int, cuts: list[int]) -> DataFrame:
-    """Front-coded sorted runs of the candidate suffixes, one row per run and range of suffixes."""
+def _runs(texts: DataFrame, length: int, parts: int) -> DataFrame:
+    """Front-coded sorted runs of the candidate suffixes, one row per run and part of the seeds."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for group in text_groups(batch, "text", RUN_BYTES):
-                entries = []
+                dealt: dict[int, list[tuple]] = {}
                 for row in group.to_pylist():
                     data, seeds = row["text"].encode(), set(row["seeds"])
                     for at, first, last in anchors(data, length):
-                        if seed(data, at, length) in seeds:
-                            entries.append((data[at : last + length], data[first:at], row["digest"], at, first, last))
-                entries.sort()
-                keys = [int.from_bytes(e[0][:7], "big") for e in entries]
-                ends = np.searchsorted(keys, [*cuts, 1 << 60]).tolist()
-                parts = [(i, a, b) for i, (a, b) in enumerate(zip([0, *ends], ends, strict=False)) if a < b]
-                for i, a, b in parts:
-                    yield pa.RecordBatch.from_arrays([pa.array([i], pa.int32()), pa.array([pickle.dumps(front_code(entries[a:b]))], pa.binary())], names=["part", "run"])
+                        if (own := seed(data, at, length)) in seeds:
+                            dealt.setdefault(own % parts, []).append((data[at : last + length], data[first:at], row["digest"], at, first, last))
+                for part, entries in dealt.items():
+                    coded = pickle.dumps(front_code(sorted(entries)))
+                    yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([coded], pa.binary())], names=["part", "run"])
+
+    return texts.where(F.size("seeds") > 0).mapInArrow(run, "part int, run binary")
+
+
+def _crowded_windows(texts: DataFrame, length: int) -> DataFrame:
+    """Owner, seed, hash and first byte of every window whose anchor has a crowded seed."""
+
+    def table(rows: list[tuple]) -> pa.RecordBatch:
+        digests, seeds, hashes, firsts = zip(*rows, strict=True)
+        hashes = np.array(hashes, np.uint64).view(np.int64)
+        return pa.RecordBatch.from_arrays([pa.array(digests, pa.binary()), pa.array(seeds, pa.int64()), pa.array(hashes), pa.array(firsts, pa.int64())], names=["digest", "seed", "window", "first"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = []
+        for batch in batches:
+            for group in text_groups(batch, "text", RUN_BYTES):
+                for row in group.to_pylist():
+                    data, seeds = row["text"].encode(), set(row["crowded"])
+                    for at, first, last in anchors(data, length):
+                        if (own := seed(data, at, length)) in seeds:
+                            rows += [(row["digest"], own, xxhash.xxh3_64_intdigest(data[i : i + length]), i) for i in range(first, last + 1)]
+                            if len(rows) >= WINDOW_ROWS:
+                                yield table(rows)
+                                rows = []
+        if rows:
+            yield table(rows)
 
-    return texts.mapInArrow(run, "part int, run binary")
+    return texts.where(F.size("crowded") > 0).mapInArrow(run, "digest binary, seed bigint, window bigint, first bigint")
 
 
 def repeated_ranges(docs: DataFrame, scanned: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
     """The distinct texts that may hold repeats, and (digest, first, end) of their covered bytes."""
     seeds = scanned.dropDuplicates(["digest"]).select("digest", F.explode("seeds").alias("seed"))
     # Written first, so that the join below can split a seed that very many texts hold.
-    often = saved(seeds.groupBy("seed").agg(F.count("*").alias("n")).where("n > 1").select("seed"), "repeat-often")
-    wanted = saved(seeds.join(often, "seed").groupBy("digest").agg(F.collect_set("seed").alias("seeds")), "repeat-seeds")
+    often = saved(seeds.groupBy("seed").agg(F.count("*").alias("n")).where("n > 1"), "repeat-often")
+    crowded = F.col("n") > MOST_TOGETHER
+    sets = F.collect_set(F.when(~crowded, F.col("seed"))).alias("seeds"), F.collect_set(F.when(crowded, F.col("seed"))).alias("crowded")
+    wanted = saved(seeds.join(often, "seed").groupBy("digest").agg(*sets), "repeat-seeds")
     texts = docs.select(F.unhex(F.md5("text")).alias("digest"), "text").join(wanted, "digest")
-    texts = saved(texts.groupBy("digest").agg(F.first("text").alias("text"), F.first("seeds").alias("seeds")), "repeat-texts")
+    texts = saved(texts.groupBy("digest").agg(*(F.first(c).alias(c) for c in ("text", "seeds", "crowded"))), "repeat-texts")
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
-    def starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for group in text_groups(batch, "text"):
-                data = [t.encode() for t in group.column("text").to_pylist()]
-                keys = [int.from_bytes(d[a : a + 7], "big") for d in data for a, _, _ in anchors(d, length)[::16]]
-                yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64())], names=["key"])
-
-    parts = -(-total // PART_BYTES)
-    shares = [i / parts for i in range(1, parts)]
-    cuts = sorted(set(texts.mapInArrow(starts, "key bigint").approxQuantile("key", shares, 0.25 / parts))) if shares else []
-
     def merge(table: pa.Table) -> pa.Table:
         found, group = [], []
         for shared, text, *rest in merge_runs([pickle.loads(r) for r in table.column("run").to_pylist()]):
@@ -211,8 +231,12 @@ def repeated_ranges(docs: DataFrame, scanned: DataFrame, length: int) -> tuple[D
         columns = list(zip(*found, strict=True)) or [[], [], []]
         return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.binary(), pa.int64(), pa.int64()), strict=True)], names=["digest", "first", "end"])
 
-    runs = _runs(texts, length, [int(c) for c in cuts])
-    return texts, runs.groupBy("part").applyInArrow(merge, "digest binary, first bigint, end bigint")
+    merged = _runs(texts, length, max(1, -(-total // PART_BYTES))).groupBy("part").applyInArrow(merge, "digest binary, first bigint, end bigint")
+    windows = saved(_crowded_windows(texts, length), "repeat-windows")
+    # Written first for the same reason as the seeds.
+    again = saved(windows.groupBy("seed", "window").agg(F.count("*").alias("n")).where("n > 1").drop("n"), "repeat-again")
+    counted = windows.join(again, ["seed", "window"], "left_semi").select("digest", "first", (F.col("first") + length).alias("end"))
+    return texts, merged.unionByName(counted)
 
 
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH) -> DataFrame:
