@@ -53,6 +53,16 @@ def test_held_out_accuracy(spark):
     assert {r.doc_id for r in kept.select("doc_id").collect()} == {r.doc_id for r in got if not r.predicted}
 
 
+def test_every_telling_term_counts(spark):
+    # Made-up words: 300 of them tell toxic texts, and each stands in ten texts.
+    rude = lambda i: f"rude{i % 300} rude{(i + 100) % 300} rude{(i + 200) % 300}"
+    rows = [(i, f"text{i} plain{i % 50} " + rude(i // 8) * (i % 8 == 0), int(i % 8 == 0)) for i in range(8000)]
+    docs = spark.createDataFrame([r[:2] for r in rows] + [(10_000 + i, f"plain1 rude{i}") for i in range(300)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, y) for i, _, y in rows], "doc_id long, toxic long")
+    found = {r.doc_id for r in toxicity_digest(docs, labels).where("predicted = 1").select("doc_id").collect()}
+    assert found >= set(range(10_000, 10_300)) and not found & {i for i, _, y in rows if not y}
+
+
 def test_no_labels_and_no_rows(spark):
     docs, labels, _ = corpus(spark)
     assert {r.predicted for r in toxicity_digest(docs, labels.limit(0)).collect()} == {0}

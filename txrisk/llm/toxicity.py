@@ -22,37 +22,55 @@ from txrisk.llm.frames import map_texts, saved, text_or_empty
 WORD = re.compile(r"\w+")
 #: Labelled rows that are fitted on, those with the smallest hash of their id.
 MAX_EXAMPLES = 10_000
-#: Terms must differ between the classes by this chi-square value; at most so many are used.
-LEAST_CHI_SQUARE, MAX_TERMS = 20.0, 256
+#: Terms must differ between the classes by this chi-square value.
+LEAST_CHI_SQUARE = 20.0
 NEIGHBOURS, BLOCK, BLOCKS_AT_ONCE = 15, 64, 8
 #: Weight of the prior in a vote, in neighbours of cosine 1.
 PRIOR_WEIGHT = 0.25
 
 
 class BlockMaxIndex:
-    """Inverted index over unit vectors: per term and block the weights of its vectors, and the largest of them."""
+    """Inverted index over unit vectors: per term its postings, cut into blocks of vectors, and the largest weight in each."""
 
     def __init__(self, vectors: list[dict[int, float]], n_terms: int):
-        n_blocks = -(-len(vectors) // BLOCK)
-        self.postings = np.zeros((n_terms, n_blocks, BLOCK))
-        for i, vector in enumerate(vectors):
-            self.postings[list(vector), i // BLOCK, i % BLOCK] = list(vector.values())
-        self.block_max = self.postings.max(axis=2)
+        self.n_blocks = -(-len(vectors) // BLOCK)
+        terms = np.array([t for v in vectors for t in v], np.int64)
+        order = np.argsort(terms, kind="stable")
+        terms = terms[order]
+        self.owners = np.repeat(np.arange(len(vectors)), [len(v) for v in vectors])[order]
+        self.weights = np.array([w for v in vectors for w in v.values()], float)[order]
+        # A cut is a term's postings within one block.
+        starts = np.flatnonzero(np.diff(terms * self.n_blocks + self.owners // BLOCK, prepend=-1))
+        self.starts = np.append(starts, len(terms))
+        self.blocks = self.owners[starts] // BLOCK
+        self.block_max = np.maximum.reduceat(self.weights, starts) if len(starts) else self.weights
+        self.first_cut = np.searchsorted(terms[starts], np.arange(n_terms + 1))
 
     def nearest(self, vector: dict[int, float], k: int) -> list[tuple[float, int]]:
         """The ``k`` vectors of highest positive cosine as (cosine, index), ties to smaller indexes."""
-        terms, weights = list(vector), np.array(list(vector.values()))
-        bounds = weights @ self.block_max[terms]
+        cuts = [np.arange(self.first_cut[t], self.first_cut[t + 1]) for t in vector]
+        weights = np.repeat(list(vector.values()), [len(c) for c in cuts])
+        cuts = np.concatenate(cuts)
+        bounds = np.bincount(self.blocks[cuts], weights * self.block_max[cuts], self.n_blocks)
         order = np.argsort(-bounds, kind="stable")
+        ranks = np.empty(self.n_blocks, np.int64)
+        ranks[order] = np.arange(self.n_blocks)
+        ranks = ranks[self.blocks[cuts]]
+        by_rank = np.argsort(ranks, kind="stable")
+        cuts, weights, ranks = cuts[by_rank], weights[by_rank], ranks[by_rank]
         best: list[tuple[float, int]] = []
-        for at in range(0, len(order), BLOCKS_AT_ONCE):
-            blocks = order[at : at + BLOCKS_AT_ONCE]
-            if bounds[blocks[0]] <= 0 or len(best) == k and bounds[blocks[0]] < -best[-1][0] - 1e-9:
+        for at in range(0, self.n_blocks, BLOCKS_AT_ONCE):
+            if bounds[order[at]] <= 0 or len(best) == k and bounds[order[at]] < -best[-1][0] - 1e-9:
                 break
-            scores = np.round(np.tensordot(weights, self.postings[np.ix_(terms, blocks)], 1), 12).ravel()
+            a, b = np.searchsorted(ranks, (at, at + BLOCKS_AT_ONCE))
+            starts = self.starts[cuts[a:b]]
+            sizes = self.starts[cuts[a:b] + 1] - starts
+            postings = np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+            places = np.repeat(ranks[a:b] - at, sizes) * BLOCK + self.owners[postings] % BLOCK
+            scores = np.round(np.bincount(places, np.repeat(weights[a:b], sizes) * self.weights[postings], BLOCKS_AT_ONCE * BLOCK), 12)
             least = max(-best[-1][0] if len(best) == k else 0.0, np.partition(scores, -k)[-k])
             hits = np.flatnonzero((scores >= least) & (scores > 0))
-            ids = blocks[hits // BLOCK] * BLOCK + hits % BLOCK
+            ids = order[at + hits // BLOCK] * BLOCK + hits % BLOCK
             best = sorted([*best, *zip((-scores[hits]).tolist(), ids.tolist(), strict=True)])[:k]
         return [(-s, i) for s, i in best]
 
@@ -131,7 +149,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) ->
     apart = hits * (total - toxic - n + hits) - (n - hits) * (toxic - hits)
     scale = n * (total - n) * toxic * (total - toxic)
     chosen = seen.withColumn("chi", F.when(scale > 0, total * apart * apart / scale)).where(F.col("chi") >= LEAST_CHI_SQUARE)
-    terms = {r.word: i for i, r in enumerate(chosen.orderBy(F.desc("chi"), "word").limit(MAX_TERMS).collect())}
+    terms = {r.word: i for i, r in enumerate(chosen.orderBy(F.desc("chi"), "word").collect())}
 
     present = lambda: lambda texts: [[list(term_counts(t, terms)) for t in texts]]
     found = map_texts(docs, [], "text", present, "terms array<int>").select(F.explode("terms").alias("term"))
