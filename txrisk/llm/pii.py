@@ -19,7 +19,8 @@ LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz012345678
 IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}")
+# Looks ahead only, so that a code is also found within the reach of the one before.
+IBAN = re.compile(r"(?<![A-Za-z0-9])(?=([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}))")
 SSN = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
 
 #: Score of a match that passed its check, and words that raise it when they stand just before.
@@ -60,12 +61,16 @@ def _emails(text: str):
 
 def _ibans(text: str):
     """Codes that pass mod-97, cut back to the longest group end that does."""
+    done = 0
     for m in IBAN.finditer(text):
-        code = m[0]
+        if m.start() < done:
+            continue
+        code = m[1]
         for end in range(len(code), 14, -1):
-            whole = end < len(code) and code[end] == " " or end == len(code) and not text[m.end() : m.end() + 1].isalnum()
+            whole = end < len(code) and code[end] == " " or end == len(code) and not text[m.end(1) : m.end(1) + 1].isalnum()
             if whole and code[end - 1] != " " and passes_mod97(code[:end].replace(" ", "")):
-                yield m.start(), m.start() + end
+                done = m.start() + end
+                yield m.start(), done
                 break
 
 
