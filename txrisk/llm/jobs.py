@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txrisk.llm import bpe, exact, lines, mixture, pii, repeats, secrets, simhash, topk, toxicity
+from txrisk.llm import alignment, bpe, exact, lines, mixture, pii, repeats, secrets, simhash, topk, toxicity
 
 
 def _documents(spark: SparkSession, root: str) -> DataFrame:
@@ -59,3 +59,8 @@ def leaked_secrets(spark: SparkSession, root: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """What stays of every document without passages of 400 bytes that stand elsewhere too."""
     return repeats.without_repeats(_documents(spark, root)).drop("spans")
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers meet in every document."""
+    return alignment.alignment_digest(_documents(spark, root))
