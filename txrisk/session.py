@@ -88,3 +88,10 @@ def materialize(spark: SparkSession, df, name: str, inputs: list[str]) -> DataFr
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the work folder."""
     return f"{work_dir(spark)}/{name}/{uuid.uuid4().hex[:12]}"
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder under the work folder and read it back, for results that several passes read."""
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
