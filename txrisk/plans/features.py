@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk.functions.scalars import amount_log, to_hours, to_interval
+from txrisk.operators.snapshot import account_snapshot
 from txrisk.operators.temporal import account_history, trailing_features
 from txrisk.session import work_dir
 from txrisk.sources.feature_table import read_features, upsert_steps
 from txrisk.sources.ledger import deduped_transfers, transactions
+from txrisk.sources.published import publish
 from txrisk.spec import DEFAULT_SPEC
 
 
@@ -107,9 +109,9 @@ def features_for_steps(tx: DataFrame, first_step: int, last_step: int, spec=DEFA
     return feats.filter(F.col(spec.step).between(first_step, last_step))
 
 
-def feature_table_path(spark: SparkSession, root: str) -> str:
+def feature_table_path(spark: SparkSession, root: str, name: str = "temporal") -> str:
     """Where the features of the ledger below ``root`` are kept, however much it grows."""
-    return f"{work_dir(spark)}/feature-tables/temporal-{hashlib.sha1(root.encode()).hexdigest()[:16]}"
+    return f"{work_dir(spark)}/feature-tables/{name}-{hashlib.sha1(root.encode()).hexdigest()[:16]}"
 
 
 def temporal_features_incremental(
@@ -122,6 +124,18 @@ def temporal_features_incremental(
     return read_features(spark, path).filter(F.col("step").between(first_step, last_step)).select(*INCREMENTAL_COLUMNS)
 
 
+def account_feature_snapshot(spark: SparkSession, root: str, as_of_step: int | None = None) -> DataFrame:
+    """Publish every account's activity as of an hour, by default the ledger's last.
+
+    Callers of the scoring service add a new transaction of that hour to its
+    account's row and so get the transaction's features.
+    """
+    tx = transactions(spark, root)
+    if as_of_step is None:
+        as_of_step = tx.agg(F.max("step")).first()[0] or 0
+    return publish(account_snapshot(tx, as_of_step), feature_table_path(spark, root, "accounts"))
+
+
 def dedupe_transfers(spark: SparkSession, root: str) -> DataFrame:
     """One row per transaction, the first landed copy, with its delivery count (written once)."""
     return deduped_transfers(spark, root)
@@ -174,6 +188,18 @@ SELECT tx_id, amount, CASE WHEN amount > -1 THEN ln(1 + amount) END AS amount_lo
 """
 
 
+# Reference SQL: each account's activity as of the ledger's last hour.
+ACCOUNT_FEATURE_SNAPSHOT_SQL = f"""
+WITH tx AS ({FIRST_LANDED_SQL}), last AS (SELECT max(step) AS step FROM tx),
+a AS (SELECT tx.*, last.step - tx.step AS age FROM tx, last)
+SELECT nameOrig, count(amount) FILTER (WHERE age < 2) AS count_2h, sum(amount) FILTER (WHERE age < 2) AS sum_2h,
+       max(amount) FILTER (WHERE age < 2) AS max_2h, count(amount) FILTER (WHERE age < 6) AS count_6h,
+       sum(amount) FILTER (WHERE age < 6) AS sum_6h, CAST(min(age) AS DOUBLE) AS hours_since_last_tx,
+       count(*) AS tx_count_so_far
+FROM a GROUP BY nameOrig
+"""
+
+
 def one_feature_sql(name: str) -> str:
     """Reference SQL for one column of the temporal features."""
     return f"SELECT tx_id, {name} FROM ({TEMPORAL_FEATURES_SQL})"
