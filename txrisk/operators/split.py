@@ -18,6 +18,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txrisk.operators.distribution import kth_smallest
+
 _HASH = "_split_hash"
 _SHIFTS = (48, 32, 16, 0)
 # A bucket with at most this many rows is read whole to place the cut.
@@ -221,3 +223,33 @@ def train_val_test_split(
 ) -> DataFrame:
     """Adds ``split``: 'train', 'validation' or 'test'."""
     return df.withColumn("split", three_way_column(df, label, seed, held_fraction, test_fraction, id_col))
+
+
+def _at_or_before(df: DataFrame, place: int, step: str, id_col: str) -> Column:
+    """True for the first ``place`` rows in the order of (step, id).
+
+    Rows are counted per step, which leaves one step in which to look for the id.
+    """
+    for value, n in sorted(tuple(r) for r in df.groupBy(step).count().collect()):
+        if place <= n:
+            break
+        place -= n
+    last = kth_smallest(df.filter(F.col(step) == value), id_col, place) if place else -1
+    return (F.col(step) < value) | ((F.col(step) == value) & (F.col(id_col) <= last) & F.lit(place > 0))
+
+
+def time_split_column(
+    df: DataFrame, held_fraction: float = 0.30, test_fraction: float = 0.50, step: str = "step", id_col: str = "tx_id"
+) -> Column:
+    """'train', 'validation' or 'test' per row, the earliest rows in 'train' and the latest in 'test'.
+
+    The sizes are those of ``three_way_column``, without regard to classes.
+    """
+    n = df.count()
+    held = math.ceil(Fraction(repr(held_fraction)) * n)
+    test = math.ceil(Fraction(repr(test_fraction)) * held)
+    return (
+        F.when(_at_or_before(df, n - held, step, id_col), F.lit("train"))
+        .when(_at_or_before(df, n - test, step, id_col), F.lit("validation"))
+        .otherwise(F.lit("test"))
+    )

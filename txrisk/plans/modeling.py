@@ -2,13 +2,16 @@
 
 A fit is keyed by the ledger's version and the settings. The first job that
 needs a model fits it and saves it under the work folder; later jobs over
-the same ledger load that artifact once instead of fitting again.
+the same ledger load that artifact once instead of fitting again. Every fit
+has a version of its own. Scores come from the model in service: the one that
+was last published for the ledger, or else its own fit.
 """
 
 from __future__ import annotations
 
 import hashlib
 import json
+import uuid
 from dataclasses import asdict
 
 from pyspark.ml import PipelineModel
@@ -34,20 +37,19 @@ def model_kind(model_type: str) -> str:
 
 
 # Bumped when what a saved fit holds changes, so older fits are not reused.
-ARTIFACT_FORMAT = 2
+ARTIFACT_FORMAT = 3
 
 
-def _settings(kind: str) -> dict:
-    params = asdict(BoostedParams()) if kind == "boosted" else asdict(ForestParams())
-    return {**params, "format": ARTIFACT_FORMAT}
+def _params(kind: str) -> BoostedParams | ForestParams:
+    return BoostedParams() if kind == "boosted" else ForestParams()
 
 
-def model_uri(spark: SparkSession, root: str, model_type: str = "xgb") -> str:
-    """Where the fit of this ledger version with these settings is kept."""
+def model_uri(spark: SparkSession, root: str, model_type: str = "xgb", params=None, rows: str = "all") -> str:
+    """Where the fit of this ledger version with these settings is kept; ``rows`` names the rows it is fitted on."""
     kind = model_kind(model_type)
     key = fingerprint(spark, [table_path(root, "transfers"), table_path(root, "feature_contract")])
-    settings = hashlib.sha1(json.dumps(_settings(kind), sort_keys=True).encode()).hexdigest()[:8]
-    return f"{work_dir(spark)}/models/{kind}-{key}-{settings}"
+    settings = {**asdict(params or _params(kind)), "format": ARTIFACT_FORMAT} | ({} if rows == "all" else {"rows": rows})
+    return f"{work_dir(spark)}/models/{kind}-{key}-{hashlib.sha1(json.dumps(settings, sort_keys=True).encode()).hexdigest()[:8]}"
 
 
 def _split_rows(table: DataFrame) -> dict:
@@ -65,13 +67,11 @@ def _auc(scored: DataFrame) -> float | None:
         kept.unpersist()
 
 
-def train(spark: SparkSession, root: str, model_type: str = "xgb") -> tuple[PipelineModel, dict]:
-    """Fit on the training split, measure on validation and test, save with a manifest."""
-    kind = model_kind(model_type)
-    uri = model_uri(spark, root, model_type)
-    contract = load_contract(spark, root)
-    table = training_table(spark, root)
-    vocab = type_vocabulary(spark, root)
+def fit_table(
+    spark: SparkSession, table: DataFrame, vocab: list[str], contract_version: str, uri: str, kind: str = "boosted", params=None
+) -> tuple[PipelineModel, dict]:
+    """Fit on the training split, measure on validation and test, save with a manifest under a new version."""
+    params = params or _params(kind)
     rows = _split_rows(table)
     tr = table.filter(F.col("split") == "train")
     va = table.filter(F.col("split") == "validation")
@@ -79,18 +79,18 @@ def train(spark: SparkSession, root: str, model_type: str = "xgb") -> tuple[Pipe
     extra: dict = {}
     if kind == "boosted":
         pw = metrics.positive_weight(tr, LABEL).collect()[0]["positive_weight"]
-        fit = fit_boosted(tr, va, vocab, pw)
+        fit = fit_boosted(tr, va, vocab, pw, params)
         extra["val_auc"] = _auc(score_rows(va, fit.model, [LABEL]))
         extra.update(positive_weight=pw, val_log_loss=fit.report["val_log_loss"])
     else:
         weights = {int(r[LABEL]): float(r["weight"]) for r in metrics.balanced_weights(tr, LABEL).collect()}
-        fit = fit_forest(tr, vocab, weights)
+        fit = fit_forest(tr, vocab, weights, params)
         extra.update(class_weight_0=weights.get(0), class_weight_1=weights.get(1))
     test_auc = _auc(score_rows(te, fit.model, [LABEL]))
     manifest = {
         "model_type": kind,
-        "model_version": contract.version,
-        "contract_version": contract.version,
+        "model_version": f"{contract_version}+{uuid.uuid4().hex[:12]}",
+        "contract_version": contract_version,
         "features": list(FEATURES),
         "type_categories": vocab,
         "supports_proba": True,
@@ -107,12 +107,33 @@ def train(spark: SparkSession, root: str, model_type: str = "xgb") -> tuple[Pipe
     return fit.model, saved
 
 
-def trained(spark: SparkSession, root: str, model_type: str = "xgb") -> tuple[PipelineModel, dict]:
+def trained(spark: SparkSession, root: str, model_type: str = "xgb", params=None) -> tuple[PipelineModel, dict]:
     """The saved fit for this ledger and settings, fitting it first when there is none."""
-    uri = model_uri(spark, root, model_type)
+    uri = model_uri(spark, root, model_type, params)
     if store.has_model(spark, uri):
         return store.load_model(spark, uri)
-    return train(spark, root, model_type)
+    version = load_contract(spark, root).version
+    return fit_table(spark, training_table(spark, root), type_vocabulary(spark, root), version, uri, model_kind(model_type), params)
+
+
+def service_uri(spark: SparkSession, root: str) -> str:
+    """Where the model that scores the ledger below ``root`` is published, however much it grows."""
+    return f"{work_dir(spark)}/models/in-service-{hashlib.sha1(root.encode()).hexdigest()[:16]}"
+
+
+def in_service(spark: SparkSession, root: str) -> tuple[PipelineModel, dict]:
+    """The published model of this ledger, or its own fit when none has been published."""
+    uri = service_uri(spark, root)
+    return store.load_model(spark, uri) if store.has_model(spark, uri) else trained(spark, root)
+
+
+def republish(spark: SparkSession, model: PipelineModel, manifest: dict, uri: str) -> dict:
+    """Save a fitted model, its curve and its manifest at another place, version included."""
+    keep = {k: v for k, v in manifest.items() if k not in ("uri", "model_path", "curve_path", "written_at")}
+    curve = None
+    if manifest.get("curve_path"):
+        curve = [r.asDict() for r in store.read_curve(spark, manifest).orderBy("round").collect()]
+    return store.save_model(spark, model, uri, keep, curve)
 
 
 def _one_row(spark: SparkSession, row: dict, schema: str) -> DataFrame:
@@ -165,12 +186,7 @@ def artifact_uri(spark: SparkSession, root: str) -> str:
 
 def save_to(spark: SparkSession, root: str, uri: str) -> dict:
     """Publish the default model at ``uri``; the newest save is the one readers load."""
-    model, m = trained(spark, root, "xgb")
-    keep = {k: v for k, v in m.items() if k not in ("uri", "model_path", "curve_path", "written_at")}
-    curve = None
-    if m.get("curve_path"):
-        curve = [r.asDict() for r in store.read_curve(spark, m).orderBy("round").collect()]
-    return store.save_model(spark, model, uri, keep, curve)
+    return republish(spark, *trained(spark, root, "xgb"), uri)
 
 
 def model_save(spark: SparkSession, root: str) -> DataFrame:
@@ -208,14 +224,14 @@ def _ledger_features(spark: SparkSession, root: str) -> DataFrame:
 
 def score_batch(spark: SparkSession, root: str, return_proba: bool = True) -> DataFrame:
     """Class and positive-class probability for every transaction; unknown types get NULLs."""
-    model, m = trained(spark, root, "xgb")
+    model, m = in_service(spark, root)
     ok, bad = score_table(_ledger_features(spark, root), model, m, ["tx_id"], return_proba)
     return ok.unionByName(bad.drop("reason"))
 
 
 def score_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Transactions the model cannot score, with the reason."""
-    model, m = trained(spark, root, "xgb")
+    model, m = in_service(spark, root)
     _, bad = score_table(_ledger_features(spark, root), model, m, ["tx_id", "type"])
     return bad.select("tx_id", "type", "reason")
 
@@ -265,6 +281,6 @@ def predict_requests(spark: SparkSession, root: str) -> DataFrame:
     from txrisk.operators.requests import respond, route
     from txrisk.sources.requests import requests
 
-    model, m = trained(spark, root, "xgb")
+    model, m = in_service(spark, root)
     contract = load_contract(spark, root)
     return respond(route(requests(spark, root), contract), contract, model, m)

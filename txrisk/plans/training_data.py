@@ -30,16 +30,21 @@ def train_val_test_split(spark: SparkSession, root: str) -> DataFrame:
     return tx.withColumn("split", three_way_column(tx, LABEL, seed=SEED))
 
 
-def training_table(spark: SparkSession, root: str) -> DataFrame:
-    """Features in contract order, the label and the split, written once per ledger version."""
+def training_table(spark: SparkSession, root: str, before_step: int | None = None) -> DataFrame:
+    """Features in contract order, the label and the split, written once per ledger version.
+
+    With ``before_step``, as the table would have been with only the earlier transactions.
+    """
 
     def build() -> DataFrame:
         tx = transactions(spark, root)
+        tx = tx if before_step is None else tx.filter(F.col("step") < before_step)
         split = three_way_column(tx, LABEL, seed=SEED)
         feats = trailing_features(tx, DEFAULT_SPEC)
         return feats.select("tx_id", *FEATURES, LABEL, split.alias("split"))
 
-    return materialize(spark, build, "training_table", [table_path(root, "transfers")])
+    name = "training_table" if before_step is None else f"training_table_before_{before_step}"
+    return materialize(spark, build, name, [table_path(root, "transfers")], f"{DEFAULT_SPEC} {SEED}")
 
 
 def prepare_training_data(spark: SparkSession, root: str) -> DataFrame:

@@ -50,21 +50,24 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
-def fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    """A short key that changes when any input path, size or modification time does."""
-    h = hashlib.sha1()
+def fingerprint(spark: SparkSession, paths: list[str], settings: str = "") -> str:
+    """A short key that changes with any input file's name, size or modification time, and with ``settings``."""
+    h = hashlib.sha1(settings.encode())
     for path in paths:
         fs, p = _jfs(spark, path)
         h.update(path.encode())
+        found = []
         if fs.exists(p):
-            summary = fs.getContentSummary(p)
-            status = fs.getFileStatus(p)
-            h.update(f"{summary.getLength()}:{summary.getFileCount()}:{status.getModificationTime()}".encode())
+            files = fs.listFiles(p, True)
+            while files.hasNext():
+                status = files.next()
+                found.append(f"{status.getPath()}:{status.getLen()}:{status.getModificationTime()}")
+        h.update("\n".join(sorted(found)).encode())
     return h.hexdigest()[:16]
 
 
-def materialize(spark: SparkSession, df, name: str, inputs: list[str]) -> DataFrame:
-    """Write ``df`` once per input version under the work folder and read it back.
+def materialize(spark: SparkSession, df, name: str, inputs: list[str], settings: str = "") -> DataFrame:
+    """Write ``df`` once per input version and ``settings`` under the work folder and read it back.
 
     ``df`` may be a DataFrame or a function building one, which then runs
     only when no finished copy exists.
@@ -75,7 +78,7 @@ def materialize(spark: SparkSession, df, name: str, inputs: list[str]) -> DataFr
     alone and a new folder is written beside it.
     """
     base = f"{work_dir(spark)}/tables"
-    prefix = f"{name}-{fingerprint(spark, inputs)}-"
+    prefix = f"{name}-{fingerprint(spark, inputs, settings)}-"
     for child in list_children(spark, base):
         if child.startswith(prefix) and path_exists(spark, f"{base}/{child}/_SUCCESS"):
             return spark.read.parquet(f"{base}/{child}")
