@@ -1 +1 @@
-"""Structured Streaming jobs and their exactly-once folder sink."""
+"""Structured Streaming jobs."""
