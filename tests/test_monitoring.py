@@ -145,3 +145,14 @@ def test_written_tables_follow_files_and_settings(spark, tmp_path):
     assert len(set(keys)) == 3
     tables = [materialize(spark, spark.range(n), "numbers", [path], s).count() for n, s in ((1, ""), (2, ""), (3, "new"))]
     assert tables == [1, 1, 3]
+
+
+def test_manifest_describes_the_saved_model(spark, ledger, small_fits):
+    saved = modeling.trained(spark, ledger)[1]
+    row = modeling.model_manifest(spark, ledger).first()
+    types = spark.read.parquet(f"{ledger}/transfers.parquet").select("type").dropna().distinct().collect()
+    contract = spark.read.parquet(f"{ledger}/feature_contract.parquet").orderBy("position").collect()
+    assert row.features == [r.feature for r in contract]
+    assert row.type_categories == sorted((r.type for r in types), key=str.encode) and len(types) > 5
+    assert (row.supports_proba, row.model_type, row.model_version) == (True, "boosted", saved["model_version"])
+    assert row == modeling.model_manifest(spark, ledger).first()

@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from tests.conftest import assert_frames_match, duck
 from txrisk.operators.temporal import trailing_features
 from txrisk.plans import features as P
+from txrisk.sources.ledger import transactions
 from txrisk.spec import FeatureSpec
 
 SCHEMA = T.StructType(
@@ -210,3 +211,13 @@ def test_one_account_with_a_million_rows(spark):
     df = spark.range(1_000_000).selectExpr("id AS tx_id", "'A' AS nameOrig", "CAST(id % 744 AS INT) AS step", "1.0D AS amount")
     totals = trailing_features(df).selectExpr("max(tx_count_so_far)", "max(tx_count_2h)", "sum(is_returning_user)").first()
     assert tuple(totals) == (999_999, 2690, 999_999)
+
+
+def test_steps_as_durations(spark, sf001):
+    from datetime import timedelta
+
+    from txrisk.plans.features import step_to_interval
+
+    rows = step_to_interval(spark, sf001).collect()
+    assert {r.tx_id: r.step for r in rows} == {r.tx_id: r.step for r in transactions(spark, sf001).collect()}
+    assert all(r.tx_time == timedelta(hours=r.step) and r.hours == r.step for r in rows)
