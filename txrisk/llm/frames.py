@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,22 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def same_columns(stage: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """For stages that return their first argument's columns, perhaps with more behind them.
+
+    Their working columns start with an underscore. Columns of the input that do so
+    too get other names while the stage runs.
+    """
+
+    @wraps(stage)
+    def run(docs: DataFrame, *args, **options) -> DataFrame:
+        longer = "x" * (1 + max(map(len, docs.columns)))
+        out = stage(docs.toDF(*(f"{longer}{i}" if c.startswith("_") else c for i, c in enumerate(docs.columns))), *args, **options)
+        return out.toDF(*docs.columns, *out.columns[len(docs.columns) :])
+
+    return run
+
+
 def text_or_empty(text: str) -> Column:
     """The text column, null counting as empty."""
     return F.coalesce(F.col(text).cast("string"), F.lit(""))

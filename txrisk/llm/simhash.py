@@ -1,25 +1,26 @@
 """Near-duplicate documents by SimHash fingerprints.
 
 Fingerprints at most two bits apart are linked. A fingerprint is embedded as the
-bit counts of its sixteen segments; the Manhattan distance of two embeddings is
-never above the number of differing bits, so only fingerprints that meet in the
-grid of embeddings are compared. The comparison is exact and lists no pairs: two
-fingerprints differ in at most two bits exactly when both are within one bit of
-some third value, so linking each to the smallest one around every such value
-gives the same components.
+bit counts of its 32 segments of two bits; the Manhattan distance of two embeddings
+is never above the number of differing bits. So linked fingerprints share a cell of
+the grid that is at most one step from both, and only those that meet in a cell are
+compared. The comparison is exact and lists no pairs: two fingerprints differ in at
+most two bits exactly when both are within one bit of some value of a shared cell, so
+linking each to the smallest one around every such value gives the same components.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.llm.components import connected_components
-from txrisk.llm.frames import map_texts, saved, text_or_empty
+from txrisk.llm.frames import map_texts, same_columns, saved, text_or_empty
 
-SEGMENTS, SEGMENT_BITS, COUNT_BITS = 16, 4, 3
+#: The lower bit of every segment.
+LOWER = 0x5555555555555555
 #: Hashes whose bits are counted at a time.
 CHUNK = 1 << 15
 
@@ -49,26 +50,31 @@ def fingerprint(text: str, shingle: int = 3) -> int:
     return int(bits.view("<i8")[0])
 
 
-def _grid_cells(value):
-    """The fingerprint's cell of segment bit counts and all cells one step away, as packed longs."""
-    mask = (1 << SEGMENT_BITS) - 1
-    own = F.lit(0).cast("long")
-    for i in range(SEGMENTS):
-        count = F.bit_count(F.shiftrightunsigned(value, SEGMENT_BITS * i).bitwiseAND(F.lit(mask).cast("long")))
-        own = own + F.shiftleft(count.cast("long") + 1, COUNT_BITS * i)
-    steps = F.array(*(F.lit(s << (COUNT_BITS * i)).cast("long") for i in range(SEGMENTS) for s in (1, -1)), F.lit(0).cast("long"))
-    return F.transform(steps, lambda s: own + s)
+def _within_one_bit(value: Column) -> Column:
+    """The value and the 64 that differ from it in one bit."""
+    flips = F.array(F.lit(0).cast("long"), *(F.lit(1 << i if i < 63 else -(1 << 63)).cast("long") for i in range(64)))
+    return F.transform(flips, value.bitwiseXOR)
+
+
+def _cell(value: Column) -> Column:
+    """The bit counts of the value's segments, each in the segment's own two bits."""
+    low, high = value.bitwiseAND(F.lit(LOWER)), F.shiftrightunsigned(value, 1).bitwiseAND(F.lit(LOWER))
+    return F.shiftleft(low.bitwiseAND(high), 1).bitwiseOR(low.bitwiseXOR(high))
 
 
 def fingerprint_components(prints: DataFrame) -> DataFrame:
     """(node, component) for the distinct long values of ``fp`` that have another within two bits."""
-    cells = prints.select("fp", F.explode(_grid_cells(F.col("fp"))).alias("cell"))
+    around = _within_one_bit(F.col("fp"))
+    cells = prints.select("fp", F.explode(F.array_distinct(F.transform(around, _cell))).alias("cell"))
     shared = cells.groupBy("cell").agg(F.min("fp").alias("low"), F.max("fp").alias("high")).where("low <> high").select("cell")
-    near = cells.join(shared, "cell", "left_semi").select("fp").distinct()
-    flips = F.array(F.lit(0).cast("long"), *(F.lit(1 << i if i < 63 else -(1 << 63)).cast("long") for i in range(64)))
-    around = saved(near.select("fp", F.explode(F.transform(flips, lambda b: F.col("fp").bitwiseXOR(b))).alias("around")), "simhash-around")
-    lowest = around.groupBy("around").agg(F.min("fp").alias("low"), F.max("fp").alias("high")).where("low <> high")
-    return connected_components(around.join(lowest, "around").select(F.col("fp").alias("a"), F.col("low").alias("b")))
+    # Written first, so that the join knows how few they are.
+    shared = saved(shared, "simhash-cells")
+    meeting = cells.join(shared, "cell", "left_semi")
+    # A cell holds at most two of the values around a fingerprint.
+    inside = F.filter(around, lambda value: _cell(value) == F.col("cell"))
+    between = saved(meeting.select("fp", F.explode(inside).alias("between")), "simhash-between")
+    lowest = between.groupBy("between").agg(F.min("fp").alias("low"), F.max("fp").alias("high")).where("low <> high")
+    return connected_components(between.join(lowest, "between").select(F.col("fp").alias("a"), F.col("low").alias("b")))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3) -> DataFrame:
@@ -98,6 +104,7 @@ def near_duplicates_digest(docs: DataFrame) -> DataFrame:
     return found.select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+@same_columns
 def one_of_each(docs: DataFrame) -> DataFrame:
     """The documents without near copies: of each component the row with the smallest id stays.
 
