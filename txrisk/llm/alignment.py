@@ -20,6 +20,7 @@ import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import chain
 
 import numpy as np
@@ -32,7 +33,7 @@ from txrisk.llm.bpe import byte_symbols
 from txrisk.llm.frames import saved, text_groups, text_or_empty
 
 #: Bytes of text whose pairs are listed together.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 #: How the byte-level vocabulary splits a text into words.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Runs of white space from this length on go to the slower of two equal encoders, which has no limit on them.
@@ -106,15 +107,13 @@ class Aligner:
     def __init__(self, definition: str, model: bytes):
         import sentencepiece
         import tiktoken
-        import tokenizers
 
         byte = {c: i for i, c in enumerate(byte_symbols())}
         vocab = json.loads(definition)["model"]["vocab"]
         special = {t["content"] for t in json.loads(definition)["added_tokens"]}
         ranks = {bytes(byte[c] for c in token): i for token, i in vocab.items() if token not in special}
         self.fast = tiktoken.Encoding("byte-level", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
-        self.patient = tokenizers.Tokenizer.from_str(definition)
-        self.patient.encode_special_tokens = True
+        self.definition = definition
         self.pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
         bytes_a = [b""] * (max(vocab.values()) + 1)
         for token, i in ranks.items():
@@ -128,6 +127,15 @@ class Aligner:
         width = max(len(bytes_a), len(bytes_b))
         self.width, self.names = width, pa.array([f"{i}{after}" for after in (",", "|", ";", "") for i in range(width)])
 
+    @cached_property
+    def patient(self):
+        """The slower encoder, which few texts need."""
+        import tokenizers
+
+        encoder = tokenizers.Tokenizer.from_str(self.definition)
+        encoder.encode_special_tokens = True
+        return encoder
+
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Ids and their number per text for both tokenizers; the first gets a space before the text, as the second adds one."""
         first = [
