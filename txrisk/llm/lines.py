@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txrisk.llm.frames import saved, text_or_empty
+from txrisk.llm.frames import same_columns, saved, text_or_empty
 
 #: A line on at least so many sites is boilerplate.
 MOST_SITES = 10
@@ -36,6 +36,7 @@ def boilerplate_lines(lines: DataFrame, sites: int = MOST_SITES) -> DataFrame:
     return spread.where(certain).select("line").unionByName(exact.select("line"))
 
 
+@same_columns
 def remove_boilerplate(docs: DataFrame, sites: int = MOST_SITES, text_col: str = "text", site_col: str = "source", removed_col: str | None = None) -> DataFrame:
     """The same rows without their boilerplate lines; texts with none stay as they are.
 

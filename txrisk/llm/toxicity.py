@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txrisk.llm.frames import map_texts, saved, text_or_empty
+from txrisk.llm.frames import map_texts, same_columns, saved, text_or_empty
 
 WORD = re.compile(r"\w+")
 #: Labelled rows that are fitted on, those with the smallest hash of their id.
@@ -189,6 +189,7 @@ def toxicity_digest(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "evidence")
 
 
+@same_columns
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents whose score stays below one half."""
     return toxicity(docs, fit(docs, labels), docs.columns, "_score", "_evidence").where("_score < 0.5").select(docs.columns)
