@@ -10,11 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from txrisk.models.explain import contributions, typical_values
-from txrisk.models.scoring import score_rows
+from txrisk.models.scoring import score_rows, score_table
 from txrisk.models.training import BoostedParams
 from txrisk.operators import monitoring as M
 from txrisk.operators.split import time_split_column
 from txrisk.plans import modeling, monitoring, retraining
+from txrisk.plans.requests import sent_features
 from txrisk.plans.training_data import training_table
 from txrisk.session import fingerprint, materialize
 from txrisk.sources.ledger import transactions
@@ -133,6 +134,28 @@ def test_retraining_publishes_the_better_model(spark, ledger, small_fits):
     assert {r.model_version for r in modeling.score_batch(spark, ledger).select("model_version").distinct().collect()} == {best.model_version}
 
 
+def test_switch_impact_compares_both_models(spark, ledger, small_fits):
+    got = {r.client: r for r in retraining.model_switch_impact(spark, ledger, first_new_step=650).collect()}
+    sent = sent_features(spark, ledger)
+    models = retraining.rival_models(spark, ledger, 650)
+    classes = []
+    for model, manifest in models.values():
+        ok, bad = score_table(sent, model, manifest, ["request_id", "client"])
+        classes.append([sum(r.prediction == c for r in ok.collect()) for c in (0, 1)] + [bad.count()])
+    assert sum(r.records for r in got.values()) == sent.count() > 0
+    assert sum(r.requests for r in got.values()) == sent.select("request_id").distinct().count()
+    assert classes[0][2] == classes[1][2] == sum(r.unscored for r in got.values())
+    assert classes[1][1] - classes[0][1] == sum(r.to_fraud - r.to_clean for r in got.values())
+    assert all(max(r.to_fraud, r.to_clean) == 0 or r.requests_changed > 0 for r in got.values())
+
+
+def test_calibrated_probabilities_sum_to_the_frauds(spark, ledger, small_fits):
+    rows = monitoring.calibrate_probabilities(spark, ledger).collect()
+    assert len(rows) == transactions(spark, ledger).count()
+    known = [r for r in rows if r.split == "validation" and r.probability is not None]
+    assert abs(sum(r.calibrated for r in known) - sum(r.isFraud for r in known)) < 1e-6
+
+
 def test_written_tables_follow_files_and_settings(spark, tmp_path):
     folder = tmp_path / "table" / "part=1"
     folder.mkdir(parents=True)
