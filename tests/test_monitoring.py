@@ -5,13 +5,15 @@ from __future__ import annotations
 import os
 import random
 import shutil
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
+from txrisk.models import store
 from txrisk.models.explain import contributions, typical_values
 from txrisk.models.scoring import score_rows, score_table
-from txrisk.models.training import BoostedParams
+from txrisk.models.training import BoostedParams, ForestParams
 from txrisk.operators import monitoring as M
 from txrisk.operators.split import time_split_column
 from txrisk.plans import modeling, monitoring, retraining
@@ -35,7 +37,7 @@ def ledger(spark, sf001, tmp_path_factory):
 
 @pytest.fixture
 def small_fits(monkeypatch):
-    monkeypatch.setattr(modeling, "_params", lambda kind: SMALL)
+    monkeypatch.setattr(modeling, "default_params", lambda kind: SMALL)
 
 
 def apart(a, b):
@@ -149,6 +151,24 @@ def test_switch_impact_compares_both_models(spark, ledger, small_fits):
     assert all(max(r.to_fraud, r.to_clean) == 0 or r.requests_changed > 0 for r in got.values())
 
 
+def test_tuning_chooses_by_validation(spark, ledger, monkeypatch):
+    small = {"boosted": SMALL, "forest": ForestParams(trees=5)}
+    monkeypatch.setattr(modeling, "default_params", small.get)
+    before = modeling.score_batch(spark, ledger).first().model_version
+    settings = (("boosted", 1), ("boosted", 4), ("forest", 3))
+    rows = retraining.tune_fraud_model(spark, ledger, settings).collect()
+    validation = training_table(spark, ledger).filter("split = 'validation'")
+    for row, (kind, depth) in zip(rows, settings, strict=True):
+        assert (row.model_type, row.max_depth) == (kind, depth) and (row.test_auc is None) != row.chosen
+        model, _ = modeling.trained(spark, ledger, "xgb" if kind == "boosted" else kind, replace(small[kind], max_depth=depth))
+        scored = [(r.probability, r.isFraud) for r in score_rows(validation, model, ["isFraud"]).collect()]
+        pairs = [(p > q) + (p == q) / 2 for p, y in scored if y for q, z in scored if not z]
+        assert row.val_auc is None if not pairs else abs(row.val_auc - sum(pairs) / len(pairs)) < 1e-9
+    assert [r.chosen for r in rows].index(True) == max(range(3), key=lambda i: rows[i].val_auc or -1)
+    assert store.load_model(spark, retraining.tuned_uri(spark, ledger))[1]["test_auc"] == next(r.test_auc for r in rows if r.chosen)
+    assert modeling.score_batch(spark, ledger).first().model_version == before
+
+
 def test_calibrated_probabilities_sum_to_the_frauds(spark, ledger, small_fits):
     rows = monitoring.calibrate_probabilities(spark, ledger).collect()
     assert len(rows) == transactions(spark, ledger).count()

@@ -37,10 +37,10 @@ def model_kind(model_type: str) -> str:
 
 
 # Bumped when what a saved fit holds changes, so older fits are not reused.
-ARTIFACT_FORMAT = 3
+ARTIFACT_FORMAT = 4
 
 
-def _params(kind: str) -> BoostedParams | ForestParams:
+def default_params(kind: str) -> BoostedParams | ForestParams:
     return BoostedParams() if kind == "boosted" else ForestParams()
 
 
@@ -48,7 +48,7 @@ def model_uri(spark: SparkSession, root: str, model_type: str = "xgb", params=No
     """Where the fit of this ledger version with these settings is kept; ``rows`` names the rows it is fitted on."""
     kind = model_kind(model_type)
     key = fingerprint(spark, [table_path(root, "transfers"), table_path(root, "feature_contract")])
-    settings = {**asdict(params or _params(kind)), "format": ARTIFACT_FORMAT} | ({} if rows == "all" else {"rows": rows})
+    settings = {**asdict(params or default_params(kind)), "format": ARTIFACT_FORMAT} | ({} if rows == "all" else {"rows": rows})
     return f"{work_dir(spark)}/models/{kind}-{key}-{hashlib.sha1(json.dumps(settings, sort_keys=True).encode()).hexdigest()[:8]}"
 
 
@@ -71,7 +71,7 @@ def fit_table(
     spark: SparkSession, table: DataFrame, vocab: list[str], contract_version: str, uri: str, kind: str = "boosted", params=None
 ) -> tuple[PipelineModel, dict]:
     """Fit on the training split, measure on validation and test, save with a manifest under a new version."""
-    params = params or _params(kind)
+    params = params or default_params(kind)
     rows = _split_rows(table)
     tr = table.filter(F.col("split") == "train")
     va = table.filter(F.col("split") == "validation")
@@ -80,13 +80,12 @@ def fit_table(
     if kind == "boosted":
         pw = metrics.positive_weight(tr, LABEL).collect()[0]["positive_weight"]
         fit = fit_boosted(tr, va, vocab, pw, params)
-        extra["val_auc"] = _auc(score_rows(va, fit.model, [LABEL]))
         extra.update(positive_weight=pw, val_log_loss=fit.report["val_log_loss"])
     else:
         weights = {int(r[LABEL]): float(r["weight"]) for r in metrics.balanced_weights(tr, LABEL).collect()}
         fit = fit_forest(tr, vocab, weights, params)
         extra.update(class_weight_0=weights.get(0), class_weight_1=weights.get(1))
-    test_auc = _auc(score_rows(te, fit.model, [LABEL]))
+    val_auc, test_auc = (_auc(score_rows(part, fit.model, [LABEL])) for part in (va, te))
     manifest = {
         "model_type": kind,
         "model_version": f"{contract_version}+{uuid.uuid4().hex[:12]}",
@@ -99,6 +98,7 @@ def fit_table(
         "train_rows": rows.get("train", 0),
         "validation_rows": rows.get("validation", 0),
         "test_rows": rows.get("test", 0),
+        "val_auc": val_auc,
         "test_auc": test_auc,
         "input_key": uri.rsplit("/", 1)[-1],
         **extra,
