@@ -23,8 +23,9 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 IBAN = re.compile(r"(?<![A-Za-z0-9])(?=([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}))")
 SSN = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
 
-#: Score of a match that passed its check, and words that raise it when they stand just before.
+#: Score of a match that passed its check.
 SCORES = {"email": 0.8, "ip": 0.6, "card": 0.8, "phone": 0.6, "iban": 0.9, "ssn": 0.4}
+#: Beginnings of words that raise the score of a kind, and of any that lower it, when they stand just before.
 CONTEXT = {
     "email": ("mail", "contact", "write"),
     "ip": ("ip", "host", "server", "address"),
@@ -33,7 +34,10 @@ CONTEXT = {
     "iban": ("iban", "account", "bank", "konto"),
     "ssn": ("ssn", "social", "security"),
 }
-CONTEXT_CHARS, CONTEXT_BONUS, LEAST_SCORE = 40, 0.2, 0.5
+DOUBT = ("example", "sample", "dummy", "version", "release", "serial", "order", "part")
+CONTEXT_CHARS, CONTEXT_BONUS, DOUBT_COST, LEAST_SCORE = 40, 0.2, 0.5, 0.5
+_RAISE = {kind: re.compile(rf"\b(?:{'|'.join(words)})") for kind, words in CONTEXT.items()}
+_LOWER = re.compile(rf"\b(?:{'|'.join(DOUBT)})")
 
 
 def passes_luhn(digits: str) -> bool:
@@ -74,11 +78,18 @@ def _ibans(text: str):
                 break
 
 
+def _score(kind: str, near: str) -> float:
+    """Score of a confirmed match after the lower-case text ``near``, between 0 and 1."""
+    score = SCORES[kind] + CONTEXT_BONUS * bool(_RAISE[kind].search(near)) - DOUBT_COST * bool(_LOWER.search(near))
+    return round(min(1.0, max(0.0, score)), 3)
+
+
 def find_spans(text: str) -> list[tuple[str, int, int, float]]:
     """All confirmed spans of a text as (kind, start, end, score), ends exclusive.
 
     Per kind the leftmost matches that do not overlap; a match that fails its
-    check is dropped and not tried again at a shorter length.
+    check is dropped and not tried again at a shorter length. Nearby words change
+    every score; the base kinds stay whatever theirs is, others from 0.5 on.
     """
     found = [("email", a, b) for a, b in _emails(text)] if "@" in text else []
     found += [("ip", *m.span()) for m in IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))]
@@ -94,10 +105,9 @@ def find_spans(text: str) -> list[tuple[str, int, int, float]]:
     found += [("ssn", *m.span()) for m in SSN.finditer(text)]
     spans = []
     for kind, start, end in found:
-        near = text[max(0, start - CONTEXT_CHARS) : start].lower()
-        score = min(1.0, SCORES[kind] + CONTEXT_BONUS * any(w in near for w in CONTEXT[kind]))
-        if score >= LEAST_SCORE:
-            spans.append((kind, start, end, round(score, 3)))
+        score = _score(kind, text[max(0, start - CONTEXT_CHARS) : start].lower())
+        if kind in BASE_KINDS or score >= LEAST_SCORE:
+            spans.append((kind, start, end, score))
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
@@ -121,7 +131,7 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
 
 def personal_data_digest(docs: DataFrame) -> DataFrame:
-    """Counts per kind, a digest of the spans of the four base kinds, and all spans as text."""
+    """Counts per kind, a digest of the spans of the four base kinds, and all spans and their scores as text."""
     found = personal_data(docs)
     pick = lambda kinds: F.filter("spans", lambda s: s["kind"].isin(*kinds))
     text = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
@@ -131,4 +141,5 @@ def personal_data_digest(docs: DataFrame) -> DataFrame:
         F.sha2(text(pick(BASE_KINDS)), 256).alias("base_sha256"),
         text(F.col("spans")).alias("spans"),
         *(F.size(pick([k])).cast("long").alias(f"n_{k}") for k in KINDS[4:]),
+        F.array_join(F.transform("spans", lambda s: s["score"].cast("string")), ",").alias("scores"),
     )
