@@ -49,3 +49,13 @@ def test_models_tell_random_strings_from_identifiers(spark):
     found = secrets(spark.createDataFrame(held_out, "doc_id long, text string"), ratio, limit).collect()
     for kind in range(4):
         assert sum((len(r.spans) == 1) == bool(kind % 2) for r in found if r.doc_id % 4 == kind) >= 95
+
+
+def test_models_learn_from_every_document(spark):
+    """Equal texts count once; nothing else is left out, however many documents there are."""
+    docs = spark.range(25_000).selectExpr("id AS doc_id", "concat('number_', id % 22000, ' token=madeup', id % 22000) AS text")
+    samples = labelled_strings(docs)
+    assert {(r.is_secret, r.n, r.times) for r in samples.groupBy("is_secret").agg({"value": "count", "times": "sum"}).toDF("is_secret", "n", "times").collect()} == {
+        (0, 22_000, 22_000),
+        (1, 22_000, 22_000),
+    }
