@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import shutil
+import threading
 from dataclasses import replace
 
 import pytest
@@ -151,6 +152,19 @@ def test_switch_impact_compares_both_models(spark, ledger, small_fits):
     assert all(max(r.to_fraud, r.to_clean) == 0 or r.requests_changed > 0 for r in got.values())
 
 
+def test_rival_models_are_fitted_side_by_side(spark, ledger, monkeypatch):
+    both = threading.Barrier(2, timeout=60)
+
+    def fit(*args, **settings):
+        both.wait()
+        return spark.range(3).count(), threading.get_ident()
+
+    monkeypatch.setattr(retraining, "_fitted", fit)
+    monkeypatch.setattr(retraining, "trained", fit)
+    models = retraining.rival_models(spark, ledger, 650)
+    assert [rows for rows, _ in models.values()] == [3, 3] and len({thread for _, thread in models.values()}) == 2
+
+
 def test_tuning_chooses_by_validation(spark, ledger, monkeypatch):
     small = {"boosted": SMALL, "forest": ForestParams(trees=5)}
     monkeypatch.setattr(modeling, "default_params", small.get)
