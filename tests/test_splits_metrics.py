@@ -38,6 +38,15 @@ def test_tiny_class_is_an_error():
         kept_quotas({0: 10, 1: 1}, 0.3)
 
 
+def test_held_out_part_may_lack_a_class_when_allowed():
+    with pytest.raises(ValueError):
+        three_way_quotas({0: 1467, 1: 3}, 0.30, 0.50)
+    train, val = three_way_quotas({0: 1467, 1: 3}, 0.30, 0.50, least_held=0)
+    assert (train, val) == ({0: 1027, 1: 2}, {0: 220, 1: 0})
+    with pytest.raises(ValueError):
+        three_way_quotas({0: 1469, 1: 1}, 0.30, 0.50, least_held=0)
+
+
 def test_split_sizes_and_independence_from_partitioning(spark):
     df = spark.range(0, 5000).select(F.col("id").alias("tx_id"), (F.col("id") % 37 == 0).cast("int").alias("isFraud"))
     a = train_val_test_split(df, "isFraud").select("tx_id", "split")
