@@ -67,3 +67,31 @@ def test_fit_ends_with_patience_and_its_losses_are_the_models(spark):
     # Each tree uses its own share of the features and no other.
     for tree in fit.model.stages[-1].trees:
         assert sum(x > 0 for x in tree.featureImportances.toArray()) <= 8
+
+
+def test_passes_of_a_tree_read_only_what_was_drawn_for_it():
+    random = np.random.default_rng(8)
+    bins, label, margin = random.integers(0, 8, (4, 600)).astype(np.uint8), random.integers(0, 2, 600).astype(np.uint8), random.normal(size=600)
+    part = random.integers(0, 3, 600).astype(np.uint8)
+    drawn = boosting._drawn([0, 2], 3.0)(boosting.Block(bins, label, part, margin, 1))
+    used, held = part == boosting.SAMPLED, part == boosting.VALIDATION
+    assert drawn.bins[1] is None and drawn.bins[3] is None
+    assert (drawn.bins[0] == bins[0, used]).all() and (drawn.bins[2] == bins[2, used]).all()
+    p, weight = 1 / (1 + np.exp(-margin)), np.where(label == 1, 3.0, 1.0)
+    assert drawn.first == pytest.approx((weight * (p - label))[used]) and drawn.second == pytest.approx((weight * p * (1 - p))[used])
+    loss = -np.log(np.where(label == 1, p, 1 - p))[held].sum()
+    assert drawn.loss == pytest.approx([loss, held.sum()])
+
+
+def test_losses_are_those_of_the_trees_so_far(spark):
+    bins, label, _ = _blocks(spark)
+    held = np.arange(900) % 4 == 0
+    cuts = np.array_split(np.arange(900), 3)
+    part = np.where(held, boosting.VALIDATION, boosting.LEFT_OUT).astype(np.uint8)
+    made = [boosting.Block(bins[:, c], label[c], part[c], np.zeros(len(c)), i) for i, c in enumerate(cuts)]
+    rounds = 2 * boosting.KEPT_ROUNDS + 1
+    trees, losses = boosting.boost(spark.sparkContext.parallelize(made, 3), 3, 3, rounds, 0.3, 0.8, 0.7, 8, 2.0, 5, lambda _: False)
+    margin = np.zeros(900)
+    for tree, loss in zip(trees, losses, strict=True):
+        margin += tree.values[boosting.places(tree, bins, 3)]
+        assert loss == pytest.approx(np.logaddexp(0, np.where(label == 1, -margin, margin))[held].mean())
