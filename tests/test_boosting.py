@@ -83,6 +83,23 @@ def test_passes_of_a_tree_read_only_what_was_drawn_for_it():
     assert drawn.loss == pytest.approx([loss, held.sum()])
 
 
+def test_features_with_the_same_bins_are_taken_and_counted_once(monkeypatch):
+    random = np.random.default_rng(9)
+    bins, label = random.integers(0, 8, (4, 400)).astype(np.uint8), random.integers(0, 2, 400).astype(np.uint8)
+    bins[3] = bins[1]
+    part = np.full(400, boosting.SAMPLED, np.uint8)
+    drawn = boosting._drawn([0, 1, 2, 3], 1.0)(boosting.Block(bins, label, part, np.zeros(400), 1))
+    assert drawn.bins[3] is drawn.bins[1] and drawn.bins[2] is not drawn.bins[1]
+    calls, bincount = [], np.bincount
+    monkeypatch.setattr(np, "bincount", lambda *a, **k: calls.append(1) or bincount(*a, **k))
+    sums = next(boosting._sums(boosting.Tree(1, {}, {}, np.zeros(2)), 0, [0], [0, 1, 2, 3], 8)([drawn]))
+    # Three different columns, each with two derivatives and a number of rows.
+    assert len(calls) == 9
+    sums = sums[:-2].reshape(3, 4, 8)
+    for f in range(4):
+        assert sums[0, f] == pytest.approx(bincount(bins[f], 0.5 - label, 8)) and sums[1, f] == pytest.approx(bincount(bins[f], minlength=8) / 4)
+
+
 def test_losses_are_those_of_the_trees_so_far(spark):
     bins, label, _ = _blocks(spark)
     held = np.arange(900) % 4 == 0
