@@ -83,6 +83,13 @@ def test_passes_of_a_tree_read_only_what_was_drawn_for_it():
     assert drawn.loss == pytest.approx([loss, held.sum()])
 
 
+def test_rows_of_a_node_without_a_split_stay_left():
+    bins = np.array([[0, 1, 2, 3], [5, 1, 7, 0]], np.uint8)
+    right = boosting.Split(0, np.array([False, False, True, True]), 1)
+    tree = boosting.Tree(3, {(0, 0): right, (1, 1): boosting.Split(1, np.arange(8) > 3, 3)}, {}, np.zeros(8))
+    assert [boosting.places(tree, bins, level).tolist() for level in range(4)] == [[0, 0, 0, 0], [0, 0, 1, 1], [0, 0, 3, 2], [0, 0, 6, 4]]
+
+
 def test_features_with_the_same_bins_are_taken_and_counted_once(monkeypatch):
     random = np.random.default_rng(9)
     bins, label = random.integers(0, 8, (4, 400)).astype(np.uint8), random.integers(0, 2, 400).astype(np.uint8)
